@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -44,6 +45,8 @@ def spark():
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from crashlens.plans import breakdowns, quality, reference, refined
+from crashlens.plans import breakdowns, feed_jobs, quality, reference, refined
 
 JOBS = {
     "male_fatality_crashes": reference.male_fatality_crashes_job,
@@ -44,3 +44,12 @@ JOBS = {
     "vin_validation": quality.vin_validation_job,
     "repeat_vehicles": quality.repeat_vehicles_job,
 }
+
+
+JOBS.update({
+    "csv_typed_scan": feed_jobs.csv_typed_scan_job,
+    "feed_line_validation": feed_jobs.feed_line_validation_job,
+    "units_feed_upsert": feed_jobs.units_feed_upsert_job,
+    "persons_feed_upsert": feed_jobs.persons_feed_upsert_job,
+    "feed_lateness_by_day": feed_jobs.feed_lateness_by_day_job,
+})
