@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from crashlens.plans import breakdowns, feed_jobs, quality, reference, refined
+from crashlens.plans import breakdowns, feed_jobs, quality, reference, refined, vehicles
 
 JOBS = {
     "male_fatality_crashes": reference.male_fatality_crashes_job,
@@ -52,4 +52,5 @@ JOBS.update({
     "units_feed_upsert": feed_jobs.units_feed_upsert_job,
     "persons_feed_upsert": feed_jobs.persons_feed_upsert_job,
     "feed_lateness_by_day": feed_jobs.feed_lateness_by_day_job,
+    "vin_linked_crash_components": vehicles.vin_linked_crash_components_job,
 })
