@@ -2,55 +2,6 @@
 
 from __future__ import annotations
 
-from crashlens.plans import breakdowns, feed_jobs, quality, reference, refined, vehicles
+from crashlens.catalog import ANALYSES
 
-JOBS = {
-    "male_fatality_crashes": reference.male_fatality_crashes_job,
-    "two_wheeler_count": reference.two_wheeler_count_job,
-    "top_makes_fatal_no_airbag": reference.top_makes_fatal_no_airbag_job,
-    "licensed_hit_and_run": reference.licensed_hit_and_run_job,
-    "top_state_non_female": reference.top_state_non_female_job,
-    "makes_by_injury_rank": reference.makes_by_injury_rank_job,
-    "top_ethnicity_by_body_style": reference.top_ethnicity_by_body_style_job,
-    "top_alcohol_zips": reference.top_alcohol_zips_job,
-    "insured_severe_no_property": reference.insured_severe_no_property_job,
-    "top_speeding_states": reference.top_speeding_states_job,
-    "top_vehicle_colors": reference.top_vehicle_colors_job,
-    "speeding_persons": reference.speeding_persons_job,
-    "top_makes_speeding": reference.top_makes_speeding_job,
-    "damage_levels": reference.damage_levels_job,
-    "unit_injury_totals": reference.unit_injury_totals_job,
-    "booked_two_wheelers": refined.booked_two_wheelers_job,
-    "crashes_without_female_by_state": refined.crashes_without_female_by_state_job,
-    "makes_by_total_harm": refined.makes_by_total_harm_job,
-    "top_ethnicity_by_body_style_own_unit": refined.top_ethnicity_by_body_style_own_unit_job,
-    "alcohol_factor_zips": refined.alcohol_factor_zips_job,
-    "insured_severe_no_property_same_unit": refined.insured_severe_no_property_same_unit_job,
-    "top_makes_speeding_vehicle_state": refined.top_makes_speeding_vehicle_state_job,
-    "distinct_hit_and_run_units": refined.distinct_hit_and_run_units_job,
-    "top_factors_in_fatal_crashes": refined.top_factors_in_fatal_crashes_job,
-    "persons_by_severity_and_restraint": breakdowns.persons_by_severity_and_restraint_job,
-    "motorcyclist_helmet_outcomes": breakdowns.motorcyclist_helmet_outcomes_job,
-    "injury_rollup_by_body_and_make": breakdowns.injury_rollup_by_body_and_make_job,
-    "crash_summary": breakdowns.crash_summary_job,
-    "driver_licence_profile": breakdowns.driver_licence_profile_job,
-    "charge_text_counts": breakdowns.charge_text_counts_job,
-    "death_time_minutes": breakdowns.death_time_minutes_job,
-    "orphan_persons": quality.orphan_persons_job,
-    "orphan_charges": quality.orphan_charges_job,
-    "duplicate_rows_report": quality.duplicate_rows_report_job,
-    "unit_key_conflicts": quality.unit_key_conflicts_job,
-    "category_value_profile": quality.category_value_profile_job,
-    "vin_validation": quality.vin_validation_job,
-    "repeat_vehicles": quality.repeat_vehicles_job,
-}
-
-
-JOBS.update({
-    "csv_typed_scan": feed_jobs.csv_typed_scan_job,
-    "feed_line_validation": feed_jobs.feed_line_validation_job,
-    "units_feed_upsert": feed_jobs.units_feed_upsert_job,
-    "persons_feed_upsert": feed_jobs.persons_feed_upsert_job,
-    "feed_lateness_by_day": feed_jobs.feed_lateness_by_day_job,
-    "vin_linked_crash_components": vehicles.vin_linked_crash_components_job,
-})
+JOBS = dict(ANALYSES)
