@@ -105,14 +105,16 @@ VIN_WEIGHTS = [8, 7, 6, 5, 4, 3, 2, 10, 0, 9, 8, 7, 6, 5, 4, 3, 2]
 
 
 def vin_check_digit(vin: Column | str) -> Column:
-    """Check digit of a well-formed VIN: weighted sum of character values mod 11, 10 as 'X'."""
+    """Check digit of a well-formed VIN: weighted sum of character values mod 11, 10 as 'X'.
+
+    Letters are mapped to their values in one ``translate``; the weighted sum
+    is one array fold, so the VIN is walked once rather than once per position.
+    """
     values = F.translate(col_of(vin), VIN_LETTERS, VIN_LETTER_VALUES)
-    total = F.lit(0)
-    for pos, weight in enumerate(VIN_WEIGHTS, start=1):
-        if weight:
-            total = total + F.substring(values, pos, 1).try_cast("int") * weight
-    remainder = total % 11
-    return F.when(remainder == 10, F.lit("X")).otherwise(remainder.cast("string"))
+    digits = F.transform(F.split(values, ""), lambda c: F.ascii(c) - 48)
+    weights = F.array(*[F.lit(w) for w in VIN_WEIGHTS])
+    total = F.aggregate(F.zip_with(digits, weights, lambda d, w: d * w), F.lit(0), lambda acc, x: acc + x)
+    return F.substring(F.lit("0123456789X"), total % 11 + 1, 1)
 
 
 def vin_status(vin: Column | str = "VIN") -> Column:

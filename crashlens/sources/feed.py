@@ -42,7 +42,11 @@ def extract_date(file_name: Column | str = "file_name") -> Column:
 
 
 def split_fields(line: Column | str = "line") -> Column:
-    """The fields of a line as an array of strings, quotes removed."""
+    """The fields of a line as an array of strings, quotes removed.
+
+    One regular-expression pass finds the fields; one array pass strips the
+    quotes, so later per-column checks are plain array lookups.
+    """
     c = F.col(line) if isinstance(line, str) else line
     raw = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(_FIELD), 1)
     return F.transform(
