@@ -41,7 +41,7 @@ def load_feed_files(spark: SparkSession, landing_dir: str, tables_dir: str) -> D
     """
     landing_dir = landing_dir.rstrip("/")
     tables_dir = tables_dir.rstrip("/")
-    stats = []
+    parts = []
     for kind in TABLE_NAMES:
         folder = f"{landing_dir}/{kind}"
         if not _exists(spark, folder):
@@ -49,17 +49,26 @@ def load_feed_files(spark: SparkSession, landing_dir: str, tables_dir: str) -> D
         records = read_csv_table(spark, folder, kind, recursiveFileLookup="true")
         records.write.mode("overwrite").parquet(f"{tables_dir}/{kind}")
         written = spark.read.parquet(f"{tables_dir}/{kind}")
-        counts = written.agg(
-            F.count(F.lit(1)).alias("records"),
-            F.count_if(F.col("CRASH_ID").isNull()).alias("null_crash_id"),
+        parts.append(
+            delivered_files(spark, folder).select(
+                F.lit(kind).alias("table_name"), F.lit(1).alias("_file"), F.lit(0).alias("_record"), F.lit(0).alias("_null")
+            )
         )
-        files = delivered_files(spark, folder).agg(F.count(F.lit(1)).alias("files"))
-        stats.append(
-            files.crossJoin(counts).select(F.lit(kind).alias("table_name"), "files", "records", "null_crash_id")
+        parts.append(
+            written.select(
+                F.lit(kind).alias("table_name"),
+                F.lit(0).alias("_file"),
+                F.lit(1).alias("_record"),
+                F.col("CRASH_ID").isNull().cast("int").alias("_null"),
+            )
         )
-    if not stats:
+    if not parts:
         return spark.createDataFrame([], "table_name string, files bigint, records bigint, null_crash_id bigint")
-    result = stats[0]
-    for s in stats[1:]:
-        result = result.unionByName(s)
-    return result
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    return stacked.groupBy("table_name").agg(
+        F.sum("_file").cast("bigint").alias("files"),
+        F.sum("_record").cast("bigint").alias("records"),
+        F.sum("_null").cast("bigint").alias("null_crash_id"),
+    )
