@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.models import risk
-from crashlens.plans import approximate, breakdowns, feed_jobs, quality, reference, refined, report, vehicles
+from crashlens.plans import approximate, breakdowns, feed_jobs, quality, reference, refined, report, steps, vehicles
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -74,4 +74,6 @@ ANALYSES: dict[str, Job] = {
     # Models.
     "fatality_risk_model": risk.fatality_risk_model_job,
     "hit_and_run_model": risk.hit_and_run_model_job,
+    # The single steps the questions are built from.
+    **steps.STEPS,
 }
