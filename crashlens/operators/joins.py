@@ -3,8 +3,9 @@
 Many crash questions count the rows of an inner join, where repeated rows on
 either side multiply.  Building those pairs is quadratic within a key: a
 pile-up crash pairs every person with every unit.  ``pair_counts`` gets the
-same numbers by counting each side per key and category first and multiplying
-the counts, so the join sees at most one row per (key, category) on each side.
+same numbers by counting the right side per (key, category) first and joining
+each left row to those counts, so a left row meets at most one row per right
+category of its key and the join output stays linear in the left side.
 """
 
 from __future__ import annotations
@@ -40,16 +41,24 @@ def pair_counts(
     """Number of inner-join pairs per category, without building the pairs.
 
     ``left`` and ``right`` are paired on equal, non-NULL ``on`` columns, the way
-    an inner equi-join pairs them.  The result has one row per value of ``by``
-    (default: all group columns) with the number of pairs, as a bigint.
+    an inner equi-join pairs them.  The right side is reduced to one row per
+    (key, category) with its row count; every left row joins those counts and
+    the counts are summed, partially aggregated in the same stage as the join.
+    A key held by a large share of the rows is split by adaptive execution's
+    skew handling, and its right side is only as large as its categories.
+    The result has one row per value of ``by`` (default: all group columns)
+    with the number of pairs, as a bigint.
     """
     on = _names(on)
     lg, rg = _names(left_groups), _names(right_groups)
     by = list(by) if by is not None else lg + rg
-    lc = side_counts(left, on, lg, "_l")
-    rc = side_counts(right, on, rg, "_r")
-    joined = lc.join(rc, on, "inner")
-    return joined.groupBy(*by).agg(F.sum(F.col("_l") * F.col("_r")).cast("bigint").alias(name))
+    cond = None
+    for k in on:
+        c = F.col(k).isNotNull()
+        cond = c if cond is None else cond & c
+    rows = left.where(cond).select(*on, *lg)
+    counts = side_counts(right, on, rg, "_r")
+    return rows.join(counts, on, "inner").groupBy(*by).agg(F.sum("_r").cast("bigint").alias(name))
 
 
 def keep_top_members(df: DataFrame, top: DataFrame, column: str, top_column: str | None = None) -> DataFrame:

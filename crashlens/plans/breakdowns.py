@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.columns import death_time_minutes as parse_death_time
 from crashlens.functions.columns import normalised_charge
 from crashlens.sources.schemas import PERSON_KEY, UNIT_KEY
-from crashlens.sources.tables import crash_tables
+from crashlens.sources.tables import crash_tables, write_keyed_table
 
 # Injury severity labels and the output column each is counted in.
 SEVERITY_COLUMNS = [
@@ -95,6 +95,11 @@ def crash_summary(units: DataFrame, persons: DataFrame, charges: DataFrame, dama
     return stacked.groupBy("CRASH_ID").agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
 
 
+def write_crash_summary(summary: DataFrame, path: str) -> None:
+    """Store the crash summary as a table keyed (range-partitioned and sorted) by crash id."""
+    write_keyed_table(summary, "CRASH_ID", path)
+
+
 def driver_licence_profile(endorsements: DataFrame, restrictions: DataFrame) -> DataFrame:
     """Per driver unit, the sorted distinct endorsements and restrictions recorded.
 

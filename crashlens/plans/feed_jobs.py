@@ -59,37 +59,51 @@ def persons_feed_upsert(persons: DataFrame, feed: DataFrame) -> DataFrame:
     return feed_upsert(persons, feed, "persons")
 
 
+def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
+
+
 def rewrite_table(spark: SparkSession, merged: DataFrame, table_dir: str) -> DataFrame:
     """Write a merged table as the new version of the table stored at ``table_dir``.
 
     A table folder holds numbered versions (``v=0``, ``v=1`` ...); the merged rows
     are written as the next version and readers take the highest one, so a
-    failed write never leaves readers with a half-written table.  Returns the
-    table as read back from its new version.
+    failed write never leaves readers with a half-written table and the version
+    that was read stays intact while the new one is written.  Returns the table
+    as read back from its new version.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(conf)
-    versions = []
-    if fs.exists(path):
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("v=") and name[2:].isdigit():
-                versions.append(int(name[2:]))
-    target = f"{table_dir.rstrip('/')}/v={max(versions, default=-1) + 1}"
+    target = f"{table_dir.rstrip('/')}/v={max(_versions(spark, table_dir), default=-1) + 1}"
     merged.write.mode("errorifexists").parquet(target)
     return spark.read.schema(merged.schema).parquet(target)
 
 
 def read_current_version(spark: SparkSession, table_dir: str, schema) -> DataFrame:
     """The highest-numbered version of a versioned table folder."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(conf)
-    versions = [int(s.getPath().getName()[2:]) for s in fs.listStatus(path) if s.getPath().getName().startswith("v=")]
-    return spark.read.schema(schema).parquet(f"{table_dir.rstrip('/')}/v={max(versions)}")
+    versions = _versions(spark, table_dir)
+    if not versions:
+        raise FileNotFoundError(f"no table versions under {table_dir}")
+    return spark.read.schema(schema).parquet(f"{table_dir.rstrip('/')}/v={versions[-1]}")
+
+
+def apply_feed(spark: SparkSession, kind: str, table_dir: str, feed: DataFrame, quarantine_dir: str) -> DataFrame:
+    """Merge the feed into the stored table of ``kind`` and quarantine its bad lines.
+
+    Reads the table's current version, writes the merged rows as its next
+    version and the feed's defective lines of that kind to ``quarantine_dir``.
+    Returns the new version.
+    """
+    schema = TABLE_SCHEMAS[kind]
+    base = read_current_version(spark, table_dir, schema)
+    merged = feed_upsert(base, feed, kind)
+    bad = feedlib.quarantine(feed).where(F.col("table_name") == kind)
+    bad.write.mode("append").parquet(quarantine_dir)
+    return rewrite_table(spark, merged, table_dir)
 
 
 def feed_lateness_by_day(feed: DataFrame, late_after_days: int = 2) -> DataFrame:

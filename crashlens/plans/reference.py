@@ -152,44 +152,12 @@ def _complete(*cols: str):
     return cond
 
 
-def speeding_charges_per_person(charges: DataFrame) -> DataFrame:
-    """Speeding charges per complete person key (``_charges``): the charges side of the state ranking."""
-    return (
-        speeding_charges(charges)
-        .where(_complete(*PERSON_KEY))
-        .groupBy(*PERSON_KEY)
-        .agg(F.count(F.lit(1)).alias("_charges"))
-    )
-
-
-def person_rows_by_state(persons: DataFrame) -> DataFrame:
-    """Persons rows per (person key, licence state, licensed-driver flag) as ``_rows``.
-
-    Both the speeding-state ranking (all rows) and the licensed speeding
-    drivers (flagged rows) read this one aggregate, so persons is scanned and
-    shuffled once when both are in the same plan.
-    """
-    licensed = (F.col("PRSN_TYPE_ID") == "DRIVER") & (F.col("DRVR_LIC_TYPE_ID") == "DRIVER LICENSE")
-    return (
-        persons.where(_complete(*PERSON_KEY))
-        .groupBy(*PERSON_KEY, "DRVR_LIC_STATE_ID", F.coalesce(licensed, F.lit(False)).alias("_licensed"))
-        .agg(F.count(F.lit(1)).alias("_rows"))
-    )
-
-
-def _speeding_state_counts(speeders: DataFrame, people: DataFrame) -> DataFrame:
-    pairs = speeders.join(people, PERSON_KEY)
-    return pairs.groupBy("DRVR_LIC_STATE_ID").agg(
-        F.sum(F.col("_charges") * F.col("_rows")).cast("bigint").alias("count")
-    )
-
-
 def top_speeding_states(charges: DataFrame, persons: DataFrame, k: int = 25) -> DataFrame:
     """Top driver licence states by speeding charges paired with the charged person.
 
     Columns: DRVR_LIC_STATE_ID, count.
     """
-    counts = _speeding_state_counts(speeding_charges_per_person(charges), person_rows_by_state(persons))
+    counts = pair_counts(speeding_charges(charges), persons, PERSON_KEY, right_groups=["DRVR_LIC_STATE_ID"])
     return top_k(counts, "count", "DRVR_LIC_STATE_ID", k)
 
 
@@ -219,25 +187,17 @@ def top_makes_speeding(
     """Top makes of licensed speeding drivers' units with a top colour and a top speeding state.
 
     Speeding persons pair with licensed-driver rows of the same person key,
-    then with unit rows of the same unit key; repeated rows multiply.  Each
-    table is aggregated once per key and the aggregate feeds both its ranking
-    and the pairing; the colour and state lists are top-k results, broadcast
-    as bounded filters.  Columns: VEH_MAKE_ID, count.
+    then with unit rows of the same unit key; repeated rows multiply.  The
+    colour and state lists are top-k results, broadcast as bounded filters.
+    Columns: VEH_MAKE_ID, count.
     """
-    speeders = speeding_charges_per_person(charges)
-    people = person_rows_by_state(persons)
-    states = top_k(_speeding_state_counts(speeders, people), "count", "DRVR_LIC_STATE_ID", top_states)
-
-    drivers = people.where(F.col("_licensed")).join(speeders.select(*PERSON_KEY), PERSON_KEY, "left_semi")
+    colors = top_vehicle_colors(units, top_colors)
+    states = top_speeding_states(charges, persons, top_states)
+    speeders = speeding_charges(charges).where(_complete(*PERSON_KEY)).select(*PERSON_KEY)
+    drivers = licensed_drivers_by_type(persons).join(speeders, PERSON_KEY, "left_semi")
     drivers = keep_top_members(drivers, states, "DRVR_LIC_STATE_ID")
-    drivers_per_unit = drivers.groupBy(*UNIT_KEY).agg(F.sum("_rows").alias("_l"))
-
-    unit_rows = units.groupBy(*UNIT_KEY, "VEH_COLOR_ID", "VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("_r"))
-    colors = top_k(unit_rows.groupBy("VEH_COLOR_ID").agg(F.sum("_r").alias("count")), "count", "VEH_COLOR_ID", top_colors)
-    colored = keep_top_members(unit_rows.where(_complete(*UNIT_KEY)), colors, "VEH_COLOR_ID")
-
-    pairs = drivers_per_unit.join(colored, UNIT_KEY)
-    counts = pairs.groupBy("VEH_MAKE_ID").agg(F.sum(F.col("_l") * F.col("_r")).cast("bigint").alias("count"))
+    colored_units = keep_top_members(units, colors, "VEH_COLOR_ID")
+    counts = pair_counts(drivers, colored_units, UNIT_KEY, right_groups=["VEH_MAKE_ID"])
     return top_k(counts, "count", "VEH_MAKE_ID", k)
 
 

@@ -57,11 +57,27 @@ def split_fields(line: Column | str = "line") -> Column:
     )
 
 
+def spread_for_parsing(feed: DataFrame) -> DataFrame:
+    """Spread a batch of lines over the cluster's cores when it arrives in fewer splits.
+
+    Parsing is CPU-bound and row-local, so a feed read from one small file
+    would otherwise be parsed by a single task.  Inputs with at least as many
+    splits as cores - any large input - are left exactly as they are, with no
+    extra shuffle; streams are never touched.
+    """
+    if feed.isStreaming:
+        return feed
+    cores = feed.sparkSession.sparkContext.defaultParallelism
+    if feed.rdd.getNumPartitions() >= cores:
+        return feed
+    return feed.repartition(cores)
+
+
 def data_lines(feed: DataFrame, kinds: list[str] | None = None) -> DataFrame:
     """Feed rows after each file's header line, tagged with table_name and fields."""
     kinds = kinds or TABLE_NAMES
     return (
-        feed.where(F.col("line_no") > 1)
+        spread_for_parsing(feed.where(F.col("line_no") > 1))
         .withColumn("table_name", file_kind("file_name"))
         .where(F.col("table_name").isin(kinds))
         .withColumn("fields", split_fields("line"))

@@ -84,3 +84,14 @@ def crash_tables(spark: SparkSession, data_dir: str) -> CrashTables:
 def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feed lines table: file_name, line_no, line, arrived_at."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/feed_lines.parquet")
+
+
+def write_keyed_table(df: DataFrame, key: str, path: str, partitions: int | None = None) -> None:
+    """Write a table range-partitioned and sorted by ``key``.
+
+    Each file then covers one contiguous key range and each parquet row group
+    a narrower one, so a lookup by key reads only the files and row groups
+    whose min/max statistics contain it.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    df.repartitionByRange(n, key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
