@@ -86,8 +86,15 @@ def crash_summary(units: DataFrame, persons: DataFrame, charges: DataFrame, dama
         )
         return agg.select("CRASH_ID", *[F.col(c) if c in aggs else zero.alias(c) for c in cols])
 
+    # Units are first counted per (crash, unit number); the per-crash step then
+    # sums rows and counts unit numbers, which avoids a distinct-count expansion.
+    unit_numbers = (
+        units.where(F.col("CRASH_ID").isNotNull())
+        .groupBy("CRASH_ID", "UNIT_NBR")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
     stacked = (
-        part(units, units_rows=F.count(F.lit(1)), distinct_units=F.count_distinct("UNIT_NBR"))
+        part(unit_numbers, units_rows=F.sum("_n"), distinct_units=F.count("UNIT_NBR"))
         .unionByName(part(persons, persons_rows=F.count(F.lit(1)), deaths=F.coalesce(F.sum("DEATH_CNT"), F.lit(0))))
         .unionByName(part(charges, charges_rows=F.count(F.lit(1))))
         .unionByName(part(damages, damages_rows=F.count(F.lit(1))))
@@ -119,14 +126,14 @@ def charge_text_counts(charges: DataFrame) -> DataFrame:
 
     Columns: charge_norm, charges, persons.
     """
-    person = F.when(
-        F.col("CRASH_ID").isNotNull() & F.col("UNIT_NBR").isNotNull() & F.col("PRSN_NBR").isNotNull(),
-        F.struct(*PERSON_KEY),
-    )
-    return (
+    complete = F.col("CRASH_ID").isNotNull() & F.col("UNIT_NBR").isNotNull() & F.col("PRSN_NBR").isNotNull()
+    per_person = (
         charges.withColumn("charge_norm", normalised_charge("CHARGE"))
-        .groupBy("charge_norm")
-        .agg(F.count(F.lit(1)).alias("charges"), F.count_distinct(person).alias("persons"))
+        .groupBy("charge_norm", *PERSON_KEY)
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    return per_person.groupBy("charge_norm").agg(
+        F.sum("_n").cast("bigint").alias("charges"), F.count_if(complete).alias("persons")
     )
 
 

@@ -122,10 +122,13 @@ def feed_lateness_by_day(feed: DataFrame, late_after_days: int = 2) -> DataFrame
     )
     deadline = (F.unix_date(F.col("extract_date")).cast("bigint") + late_after_days) * 86400
     late = F.unix_seconds(F.col("arrived_at")) >= deadline
-    return dated.groupBy("table_name", "extract_date").agg(
-        F.count_distinct("file_name").alias("files"),
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(late).alias("late_lines"),
+    per_file = dated.groupBy("table_name", "extract_date", "file_name").agg(
+        F.count(F.lit(1)).alias("_lines"), F.count_if(late).alias("_late")
+    )
+    return per_file.groupBy("table_name", "extract_date").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("_lines").cast("bigint").alias("lines"),
+        F.sum("_late").cast("bigint").alias("late_lines"),
     )
 
 

@@ -133,10 +133,10 @@ def valid_vin_units(units: DataFrame) -> DataFrame:
 
 def repeat_vehicles(units: DataFrame) -> DataFrame:
     """Valid VINs seen in at least two crashes.  Columns: VIN, crashes, rows."""
+    per_crash = valid_vin_units(units).groupBy("VIN", "CRASH_ID").agg(F.count(F.lit(1)).alias("_n"))
     return (
-        valid_vin_units(units)
-        .groupBy("VIN")
-        .agg(F.count_distinct("CRASH_ID").alias("crashes"), F.count(F.lit(1)).alias("rows"))
+        per_crash.groupBy("VIN")
+        .agg(F.count("CRASH_ID").alias("crashes"), F.sum("_n").cast("bigint").alias("rows"))
         .where(F.col("crashes") >= 2)
     )
 
