@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from crashlens.operators.joins import keep_top_members, keys_in_all, pair_counts
 from crashlens.operators.ranking import rank_slice, top_k_by_count, top_per_group
+from crashlens.plans import steps
+from tests.conftest import sf_dir
 
 
 def _frames(spark, seed):
@@ -65,3 +67,10 @@ def test_keep_top_members_and_keys_in_all(spark):
     f3 = spark.createDataFrame([("y",), ("x",)], "k string")
     assert [r.k for r in keys_in_all("k", [f1, f2, f3]).collect()] == ["y"]
     assert keys_in_all("k", [f1, f2.where(F.lit(False))]).count() == 0
+
+
+def test_sort_desc_step_is_ordered(spark):
+    rows = steps.sort_desc(spark, sf_dir("sf0.01")).collect()
+    keys = [(r.injuries is None, -(r.injuries or 0), r.VEH_MAKE_ID is None, r.VEH_MAKE_ID or "") for r in rows]
+    assert keys == sorted(keys)
+    assert [tuple(r) for r in steps.limit_rows(spark, sf_dir("sf0.01")).collect()] == [tuple(r) for r in rows[:5]]
