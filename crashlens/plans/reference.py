@@ -142,6 +142,7 @@ def insured_severe_no_property(damages: DataFrame, units: DataFrame, min_level_e
 
 
 def speeding_charges(charges: DataFrame) -> DataFrame:
+    """Charge rows whose text contains SPEED, matched case-sensitively."""
     return charges.where(is_speeding_charge("CHARGE"))
 
 

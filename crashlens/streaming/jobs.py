@@ -125,10 +125,11 @@ def start_male_fatality_alerts(
     spark = persons.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        over = batch.where(F.col("male_deaths") > threshold)
+        over = batch.where(F.col("male_deaths") > threshold).persist()
         write_batch(over, f"{out_dir}/running", batch_id)
         earlier = read_batches(spark, f"{out_dir}/alerts", ALERT_SCHEMA, before=batch_id).select("CRASH_ID")
         write_batch(over.join(earlier, "CRASH_ID", "left_anti"), f"{out_dir}/alerts", batch_id)
+        over.unpersist()
 
     return _start(sums, sink, checkpoint_dir, "update", available_now)
 
@@ -162,15 +163,33 @@ def checked_lines(feed: DataFrame) -> DataFrame:
     return lines.withColumn("status", feedlib.line_status(F.col("table_name"), F.col("fields"), F.col("line")))
 
 
-def start_feed_ingest(feed: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+def start_feed_ingest(
+    feed: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    redelivery_horizon: str | None = None,
+) -> StreamingQuery:
     """Apply every feed data line once: ok records to the typed tables, the rest to quarantine.
 
     A line is identified by (file_name, line_no); the streaming de-duplication
     keeps the first delivery seen (files are read oldest first) in its state, so
     redelivered files add nothing, across restarts too.  Typed tables land in
     ``<out_dir>/tables/<kind>`` and defective lines in ``<out_dir>/quarantine``.
+
+    By default every line ever seen stays in the de-duplication state, since a
+    file may be delivered again at any time.  When redeliveries are known to
+    arrive within a bounded delay, pass it as ``redelivery_horizon`` (for
+    example ``"30 days"``): lines are then remembered only that long after
+    their arrival and the state stops growing with the history of the feed.
     """
-    first_seen = feed.where(F.col("line_no") > 1).dropDuplicates(["file_name", "line_no"])
+    data = feed.where(F.col("line_no") > 1)
+    if redelivery_horizon:
+        first_seen = data.withWatermark("arrived_at", redelivery_horizon).dropDuplicatesWithinWatermark(
+            ["file_name", "line_no"]
+        )
+    else:
+        first_seen = data.dropDuplicates(["file_name", "line_no"])
     checked = checked_lines(first_seen)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
