@@ -4,7 +4,7 @@
     python -m crashlens run NAME DATA_DIR [--out PATH] [--rows N]
 
 Without ``--out`` the first rows are printed; with it the full result is
-written as parquet to PATH.
+written as parquet to PATH, which must not exist yet.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session()
     df = ANALYSES[args.name](spark, args.data_dir)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.parquet(args.out)
     else:
         df.show(args.rows, truncate=False)
     return 0

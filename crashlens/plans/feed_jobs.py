@@ -33,7 +33,7 @@ def feed_line_validation(feed: DataFrame) -> DataFrame:
 
 def write_quarantine(feed: DataFrame, out_dir: str) -> None:
     """Write the defective data lines, with status and source, as the quarantine table."""
-    feedlib.quarantine(feed).write.mode("overwrite").partitionBy("table_name").parquet(f"{out_dir}/quarantine")
+    feedlib.quarantine(feed).write.partitionBy("table_name").parquet(f"{out_dir}/quarantine")
 
 
 def feed_upsert(base: DataFrame, feed: DataFrame, kind: str) -> DataFrame:

@@ -46,8 +46,8 @@ def orphan_charges(charges: DataFrame, persons: DataFrame) -> DataFrame:
 
 def write_orphan_tables(persons: DataFrame, units: DataFrame, charges: DataFrame, out_dir: str) -> None:
     """Write the orphan person and charge rows as data-quality tables under ``out_dir``."""
-    orphan_person_rows(persons, units).write.mode("overwrite").parquet(f"{out_dir}/orphan_persons")
-    orphan_charge_rows(charges, persons).write.mode("overwrite").parquet(f"{out_dir}/orphan_charges")
+    orphan_person_rows(persons, units).write.parquet(f"{out_dir}/orphan_persons")
+    orphan_charge_rows(charges, persons).write.parquet(f"{out_dir}/orphan_charges")
 
 
 def duplicate_counts(df: DataFrame, table_name: str) -> DataFrame:

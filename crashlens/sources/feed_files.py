@@ -47,7 +47,7 @@ def load_feed_files(spark: SparkSession, landing_dir: str, tables_dir: str) -> D
         if not _exists(spark, folder):
             continue
         records = read_csv_table(spark, folder, kind, recursiveFileLookup="true")
-        records.write.mode("overwrite").parquet(f"{tables_dir}/{kind}")
+        records.write.parquet(f"{tables_dir}/{kind}")
         written = spark.read.parquet(f"{tables_dir}/{kind}")
         parts.append(
             delivered_files(spark, folder).select(

@@ -91,7 +91,8 @@ def write_keyed_table(df: DataFrame, key: str, path: str, partitions: int | None
 
     Each file then covers one contiguous key range and each parquet row group
     a narrower one, so a lookup by key reads only the files and row groups
-    whose min/max statistics contain it.
+    whose min/max statistics contain it.  ``path`` must not exist yet: the
+    library never replaces data it did not write in the same run.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    df.repartitionByRange(n, key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
+    df.repartitionByRange(n, key).sortWithinPartitions(key).write.parquet(path)
