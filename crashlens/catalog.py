@@ -11,27 +11,27 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.models import risk
-from crashlens.plans import approximate, breakdowns, feed_jobs, quality, reference, refined, report, steps, vehicles
+from crashlens.plans import approximate, breakdowns, feed_jobs, quality, questions, refined, report, steps, vehicles
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 ANALYSES: dict[str, Job] = {
     # The ten crash questions and their intermediate answers.
-    "male_fatality_crashes": reference.male_fatality_crashes_job,
-    "two_wheeler_count": reference.two_wheeler_count_job,
-    "top_makes_fatal_no_airbag": reference.top_makes_fatal_no_airbag_job,
-    "licensed_hit_and_run": reference.licensed_hit_and_run_job,
-    "top_state_non_female": reference.top_state_non_female_job,
-    "makes_by_injury_rank": reference.makes_by_injury_rank_job,
-    "top_ethnicity_by_body_style": reference.top_ethnicity_by_body_style_job,
-    "top_alcohol_zips": reference.top_alcohol_zips_job,
-    "insured_severe_no_property": reference.insured_severe_no_property_job,
-    "top_speeding_states": reference.top_speeding_states_job,
-    "top_vehicle_colors": reference.top_vehicle_colors_job,
-    "speeding_persons": reference.speeding_persons_job,
-    "top_makes_speeding": reference.top_makes_speeding_job,
-    "damage_levels": reference.damage_levels_job,
-    "unit_injury_totals": reference.unit_injury_totals_job,
+    "male_fatality_crashes": questions.male_fatality_crashes_job,
+    "two_wheeler_count": questions.two_wheeler_count_job,
+    "top_makes_fatal_no_airbag": questions.top_makes_fatal_no_airbag_job,
+    "licensed_hit_and_run": questions.licensed_hit_and_run_job,
+    "top_state_non_female": questions.top_state_non_female_job,
+    "makes_by_injury_rank": questions.makes_by_injury_rank_job,
+    "top_ethnicity_by_body_style": questions.top_ethnicity_by_body_style_job,
+    "top_alcohol_zips": questions.top_alcohol_zips_job,
+    "insured_severe_no_property": questions.insured_severe_no_property_job,
+    "top_speeding_states": questions.top_speeding_states_job,
+    "top_vehicle_colors": questions.top_vehicle_colors_job,
+    "speeding_persons": questions.speeding_persons_job,
+    "top_makes_speeding": questions.top_makes_speeding_job,
+    "damage_levels": questions.damage_levels_job,
+    "unit_injury_totals": questions.unit_injury_totals_job,
     "crash_analysis_report": report.crash_analysis_report_job,
     # Closer readings of the questions.
     "booked_two_wheelers": refined.booked_two_wheelers_job,

@@ -1,7 +1,7 @@
-"""Closer readings of the reference questions.
+"""Closer readings of the crash questions.
 
-The reference questions are answered as their code computes them (see
-``reference``).  These analyses answer what the questions ask for: booked
+The crash questions are answered as they were originally computed (see
+``questions``).  These analyses answer what the questions ask for: booked
 motorcycles rather than all motorcycle rows, crashes without any female rather
 than non-female people, the unit a person actually sat in, distinct vehicles,
 the vehicle's own plate state, and so on.
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.columns import damage_level
 from crashlens.operators.joins import keep_top_members, pair_counts
 from crashlens.operators.ranking import number_rows, top_k, top_k_by_count, top_per_group
-from crashlens.plans.reference import (
+from crashlens.plans.questions import (
     licensed_drivers_by_class,
     licensed_drivers_by_type,
     speeding_persons,

@@ -1,4 +1,4 @@
-"""The crash analysis report: all reference answers from one load of the tables.
+"""The crash analysis report: all answers to the crash questions from one load of the tables.
 
 The six tables are loaded once and every answer is built from the same
 DataFrames, then stacked into one long table, so the whole report is one Spark
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.operators.ranking import count_order
-from crashlens.plans import reference as q
+from crashlens.plans import questions as q
 from crashlens.sources.tables import CrashTables, crash_tables
 
 REPORT_COLUMNS = "answer string, position int, item string, value bigint"
@@ -49,7 +49,7 @@ def _unordered(name: str, df: DataFrame, key: list[str], value: str | None) -> D
 
 
 def crash_analysis_report(t: CrashTables) -> DataFrame:
-    """All thirteen reference answers as one long table.
+    """All thirteen answers to the crash questions as one long table.
 
     One row per answer row: ``answer`` names the question, ``position`` is the
     rank within a ranked answer, ``item`` holds the answer's key columns as

@@ -6,7 +6,7 @@ Columns not given are NULL.  All values are invented for the tests.
 from __future__ import annotations
 
 from crashlens.plans import refined
-from crashlens.plans import reference as q
+from crashlens.plans import questions as q
 from crashlens.sources.schemas import TABLE_SCHEMAS
 from tests.conftest import as_bag
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from crashlens.plans import breakdowns, feed_jobs, quality
-from crashlens.plans import reference as q
+from crashlens.plans import questions as q
 from crashlens.sources.tables import crash_tables, read_feed_lines
 from tests.conftest import as_bag, sf_dir
 

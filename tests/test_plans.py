@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from crashlens.catalog import ANALYSES
-from crashlens.plans import reference
+from crashlens.plans import questions
 from tests.conftest import sf_dir
 
 ITERATIVE = {"fatality_risk_model", "hit_and_run_model", "vin_linked_crash_components"}
@@ -34,16 +34,16 @@ def test_top_k_keeps_k_rows_per_task(spark, name):
 
 
 def test_column_pruning_and_pushdown(spark):
-    plan = plan_of(reference.two_wheeler_count_job(spark, sf_dir("sf0.001")))
+    plan = plan_of(questions.two_wheeler_count_job(spark, sf_dir("sf0.001")))
     assert "ReadSchema: struct<VEH_BODY_STYL_ID:string>" in plan
     assert "PushedFilters: [IsNotNull(VEH_BODY_STYL_ID), StringContains(VEH_BODY_STYL_ID,MOTORCYCLE)]" in plan
-    plan = plan_of(reference.top_alcohol_zips_job(spark, sf_dir("sf0.001")))
+    plan = plan_of(questions.top_alcohol_zips_job(spark, sf_dir("sf0.001")))
     assert "EqualTo(PRSN_ALC_RSLT_ID,Positive)" in plan
     assert "ReadSchema: struct<PRSN_ALC_RSLT_ID:string,DRVR_ZIP:string>" in plan
 
 
 def test_pairs_are_never_built(spark):
-    # The ethnicity answer joins per-crash counts, never raw persons to raw units.
-    plan = plan_of(reference.top_ethnicity_by_body_style_job(spark, sf_dir("sf0.001")))
+    # The ethnicity answer joins persons to per-crash unit counts, never raw persons to raw units.
+    plan = plan_of(questions.top_ethnicity_by_body_style_job(spark, sf_dir("sf0.001")))
     join_at = plan.index("Join")
     assert "HashAggregate" in plan[join_at:]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from crashlens.plans import reference as q
+from crashlens.plans import questions as q
 from crashlens.plans.report import crash_analysis_report_job
 from tests.conftest import sf_dir
 
