@@ -51,6 +51,8 @@ ANALYSES: dict[str, Job] = {
     "driver_licence_profile": breakdowns.driver_licence_profile_job,
     "charge_text_counts": breakdowns.charge_text_counts_job,
     "death_time_minutes": breakdowns.death_time_minutes_job,
+    "deaths_by_hour": breakdowns.deaths_by_hour_job,
+    "hit_and_run_share_by_plate_state": breakdowns.hit_and_run_share_by_plate_state_job,
     # Data quality.
     "orphan_persons": quality.orphan_persons_job,
     "orphan_charges": quality.orphan_charges_job,

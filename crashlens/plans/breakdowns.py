@@ -147,6 +147,37 @@ def death_time_minutes(persons: DataFrame) -> DataFrame:
     )
 
 
+def deaths_by_hour(persons: DataFrame) -> DataFrame:
+    """Killed persons per hour of the recorded time of death (NULL hour when unreadable).
+
+    Columns: hour, killed.
+    """
+    dead = persons.where(F.col("PRSN_INJRY_SEV_ID") == "KILLED")
+    hour = F.floor(parse_death_time("PRSN_DEATH_TIME") / 60).cast("int")
+    return dead.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("killed"))
+
+
+def hit_and_run_share_by_plate_state(units: DataFrame) -> DataFrame:
+    """Per vehicle plate state, unit rows with a known hit-and-run flag and the share flagged 'Y'.
+
+    Columns: VEH_LIC_STATE_ID, units, hit_and_run, share.
+    """
+    flagged = units.where(F.col("VEH_HNR_FL").isin("Y", "N"))
+    return (
+        flagged.groupBy("VEH_LIC_STATE_ID")
+        .agg(F.count(F.lit(1)).alias("units"), F.count_if(F.col("VEH_HNR_FL") == "Y").alias("hit_and_run"))
+        .withColumn("share", F.col("hit_and_run").cast("double") / F.col("units"))
+    )
+
+
+def deaths_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deaths_by_hour(crash_tables(spark, data_dir).persons)
+
+
+def hit_and_run_share_by_plate_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hit_and_run_share_by_plate_state(crash_tables(spark, data_dir).units)
+
+
 def persons_by_severity_and_restraint_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return persons_by_severity_and_restraint(crash_tables(spark, data_dir).persons)
 
