@@ -44,17 +44,21 @@ def extract_date(file_name: Column | str = "file_name") -> Column:
 def split_fields(line: Column | str = "line") -> Column:
     """The fields of a line as an array of strings, quotes removed.
 
-    One regular-expression pass finds the fields; one array pass strips the
-    quotes, so later per-column checks are plain array lookups.
+    Lines without a double quote - nearly all of them - are cut at every
+    comma by the plain string split.  Lines with a quote go through one
+    regular-expression pass that keeps quoted commas inside their field, and
+    one array pass that strips the quotes.  Both give the same fields for a
+    line without quotes.
     """
     c = F.col(line) if isinstance(line, str) else line
     raw = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(_FIELD), 1)
-    return F.transform(
+    quoted = F.transform(
         raw,
         lambda f: F.when(
             f.startswith('"') & f.endswith('"') & (F.length(f) >= 2), F.substring(f, 2, F.length(f) - 2)
         ).otherwise(f),
     )
+    return F.when(c.contains('"'), quoted).otherwise(F.split(c, ",", -1))
 
 
 def spread_for_parsing(feed: DataFrame) -> DataFrame:
