@@ -36,13 +36,18 @@ def write_quarantine(feed: DataFrame, out_dir: str) -> None:
     feedlib.quarantine(feed).write.partitionBy("table_name").parquet(f"{out_dir}/quarantine")
 
 
-def feed_upsert(base: DataFrame, feed: DataFrame, kind: str) -> DataFrame:
+def feed_upsert(base: DataFrame, feed: DataFrame, kind: str, first_delivery_only: bool = False) -> DataFrame:
     """Merge the feed's valid records of one kind into its base table, latest arrival winning per key.
 
     Base rows whose key has no winner stay as they are (repeats and NULL-key
     rows included); each key with a winner appears once with the winner's
-    values.  Delivering a file again leaves the result unchanged.
+    values.  A redelivered file carries the same lines, so delivering it again
+    leaves the result unchanged unless it arrives after a newer correction of
+    the same key; with ``first_delivery_only`` each line counts only at its
+    first arrival, which rules that case out too.
     """
+    if first_delivery_only:
+        feed = feedlib.first_deliveries(feed)
     columns = [f.name for f in TABLE_SCHEMAS[kind].fields]
     records = feedlib.applicable_records(feed, kind)
     winners = latest_per_key(records, TABLE_KEYS[kind], WINNER_ORDER, columns)

@@ -147,3 +147,26 @@ def test_lateness(spark):
     ]
     got = [tuple(r) for r in feed_jobs.feed_lateness_by_day(feed_df(spark, rows)).collect()]
     assert got == [("units", datetime.date(2024, 1, 1), 2, 3, 1)]
+
+
+def test_first_delivery_only_ignores_late_redelivery(spark):
+    header = ",".join(f.name for f in UNITS.fields)
+
+    def unit_line(color):
+        return ",".join(["5", "1"] + ["X"] * 5 + ["2001", color] + ["Y"] * 21 + ["0"] * 7)
+
+    rows = [
+        ("units_20240101_0000001.csv", 1, header, T0),
+        ("units_20240101_0000001.csv", 2, unit_line("RED"), T0),
+        ("units_20240102_0000002.csv", 1, header, T0 + datetime.timedelta(days=1)),
+        ("units_20240102_0000002.csv", 2, unit_line("BLU"), T0 + datetime.timedelta(days=1)),
+        # The first file delivered again after the correction.
+        ("units_20240101_0000001.csv", 1, header, T0 + datetime.timedelta(days=5)),
+        ("units_20240101_0000001.csv", 2, unit_line("RED"), T0 + datetime.timedelta(days=5)),
+    ]
+    base = spark.createDataFrame([], "CRASH_ID string").select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in UNITS.fields]
+    )
+    feed = feed_df(spark, rows)
+    assert [r.VEH_COLOR_ID for r in feed_jobs.feed_upsert(base, feed, "units").collect()] == ["RED"]
+    assert [r.VEH_COLOR_ID for r in feed_jobs.feed_upsert(base, feed, "units", first_delivery_only=True).collect()] == ["BLU"]
