@@ -1,14 +1,19 @@
 """Connected components of a bipartite node-link graph, by min-label propagation.
 
 Nodes are connected when they share a link value (for example crashes sharing
-a vehicle).  Every node starts labelled with itself; each round a link takes
-the smallest label of its nodes, each node the smallest label of its links,
-and then every node jumps to its label's label (pointer jumping), which halves
-path lengths and bounds the rounds by roughly the log of the longest chain.
-All steps are joins and min-aggregations that combine map-side, so a link
-shared by a third of all nodes costs one partial row per task, never a list.
-Labels are checkpointed to the shared checkpoint folder every round so the
-lineage stays one round deep.
+a vehicle).  Only links held by two or more nodes can connect anything, so the
+iteration runs on those links and their nodes alone; every other node is a
+component of its own and is added back at the end with one join.
+
+Every node starts labelled with itself; each round a link takes the smallest
+label of its nodes, each node the smallest label of its links, and then every
+node jumps to its label's label (pointer jumping), which halves path lengths
+and bounds the rounds by roughly the log of the longest chain.  All steps are
+joins and min-aggregations that combine map-side, so a link shared by a third
+of all nodes costs one partial row per task, never a list.  Labels are
+checkpointed to the shared checkpoint folder every round, so the lineage stays
+one round deep and the convergence test reads the checkpoint rather than
+recomputing the round.
 """
 
 from __future__ import annotations
@@ -26,30 +31,33 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str, link: st
     ``link``) pairs.  Returns columns ``node`` and ``component_id``.
     """
     shared_dir(nodes.sparkSession)
-    labels = nodes.where(F.col(node).isNotNull()).select(node).distinct().withColumn("_label", F.col(node))
-    pairs = links.where(F.col(node).isNotNull() & F.col(link).isNotNull()).select(node, link).distinct()
-    pairs = pairs.checkpoint()
-    labels = labels.checkpoint()
+    pairs = links.where(F.col(node).isNotNull() & F.col(link).isNotNull()).select(node, link).distinct().checkpoint()
+    shared = pairs.groupBy(link).agg(F.count(F.lit(1)).alias("_nodes")).where(F.col("_nodes") >= 2).select(link)
+    pairs = pairs.join(shared, link, "left_semi").checkpoint()
+    labels = pairs.select(node).distinct().withColumn("_label", F.col(node)).checkpoint()
+
     for _ in range(max_rounds):
         link_min = pairs.join(labels, node).groupBy(link).agg(F.min("_label").alias("_link_label"))
         offered = pairs.join(link_min, link).groupBy(node).agg(F.min("_link_label").alias("_offer"))
         stepped = labels.join(offered, node, "left").select(
-            node, F.least(F.col("_label"), F.coalesce(F.col("_offer"), F.col("_label"))).alias("_label")
+            node,
+            F.col("_label").alias("_old"),
+            F.least(F.col("_label"), F.coalesce(F.col("_offer"), F.col("_label"))).alias("_label"),
         )
         parent = stepped.select(F.col(node).alias("_parent"), F.col("_label").alias("_parent_label"))
         jumped = stepped.join(parent, stepped["_label"] == parent["_parent"], "left").select(
-            node, F.least(F.col("_label"), F.coalesce(F.col("_parent_label"), F.col("_label"))).alias("_label")
-        )
-        jumped = jumped.checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("_label", "_old"), node)
-            .where(F.col("_label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
+            node,
+            "_old",
+            F.least(F.col("_label"), F.coalesce(F.col("_parent_label"), F.col("_label"))).alias("_label"),
+        ).checkpoint()
+        changed = jumped.where(F.col("_label") != F.col("_old")).limit(1).count()
+        labels = jumped.select(node, "_label")
         if changed == 0:
             break
     else:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.withColumnRenamed("_label", "component_id")
+
+    everyone = nodes.where(F.col(node).isNotNull()).select(node).distinct()
+    return everyone.join(labels, node, "left").select(
+        node, F.coalesce(F.col("_label"), F.col(node)).alias("component_id")
+    )
