@@ -1,0 +1 @@
+"""Column expressions over crash-record labels and codes."""

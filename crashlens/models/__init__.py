@@ -1,0 +1 @@
+"""MLlib models of crash outcomes."""

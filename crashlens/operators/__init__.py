@@ -1,0 +1 @@
+"""Reusable DataFrame operators: rankings, join counting, merges and graph components."""

@@ -1,0 +1 @@
+"""The analyses: one function per question, each returning a lazy DataFrame."""
