@@ -68,20 +68,57 @@ def speeding_state_counts(charges: DataFrame, weights: DataFrame) -> DataFrame:
     return paired.groupBy("DRVR_LIC_STATE_ID").agg(F.sum("_rows").cast("bigint").alias("count"))
 
 
+def bucketed_person_weights(persons: DataFrame, table_dir: str, buckets: int | None = None) -> DataFrame:
+    """The per-(person key, state) weights as a table bucketed and sorted by person key.
+
+    Written once to ``table_dir``; a later call (a restarted stream) registers
+    the files already there.  Because the table is bucketed on the join key,
+    each micro-batch of charges is shuffled into the table's buckets and the
+    static side is joined where it lies, never re-shuffled.
+    """
+    spark = persons.sparkSession
+    n = buckets or spark.sparkContext.defaultParallelism
+    name = "person_state_weights_" + "".join(ch if ch.isalnum() else "_" for ch in table_dir)[-80:]
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_dir)
+    exists = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    keys = ", ".join(PERSON_KEY)
+    if not exists:
+        (
+            person_state_weights(persons)
+            .write.bucketBy(n, *PERSON_KEY)
+            .sortBy(*PERSON_KEY)
+            .option("path", table_dir)
+            .saveAsTable(name)
+        )
+    elif not spark.catalog.tableExists(name):
+        spark.sql(
+            f"CREATE TABLE {name} (CRASH_ID STRING, UNIT_NBR INT, PRSN_NBR INT, DRVR_LIC_STATE_ID STRING, _rows BIGINT) "
+            f"USING parquet CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {n} BUCKETS LOCATION '{table_dir}'"
+        )
+    return spark.table(name)
+
+
 def start_speeding_state_counts(
-    charges: DataFrame, persons: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True
+    charges: DataFrame,
+    persons: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keep per-state speeding counts current as charges arrive.
 
-    The static persons side is reduced to one row per (person key, state) and
-    checkpointed once, so micro-batches join against a compact, materialised
-    table instead of re-reading persons.
+    The static persons side is reduced once to one row per (person key,
+    state) and stored bucketed by person key under ``<out_dir>/weights``, so
+    micro-batches join against a compact table that is never re-shuffled.
+    The stored weights are the persons table as of the first start.
     """
-    weights = person_state_weights(persons).checkpoint()
+    weights = bucketed_person_weights(persons, f"{out_dir.rstrip('/')}/weights", buckets)
     counts = speeding_state_counts(charges, weights)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_dir, batch_id)
+        write_batch(batch, f"{out_dir.rstrip('/')}/counts", batch_id)
 
     return _start(counts, sink, checkpoint_dir, "complete", available_now)
 
@@ -95,7 +132,7 @@ def latest_batch(spark: SparkSession, out_dir: str, schema: StructType) -> DataF
 
 def speeding_state_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """Final per-state counts.  Columns: DRVR_LIC_STATE_ID, count."""
-    return latest_batch(spark, out_dir, STATE_COUNTS_SCHEMA)
+    return latest_batch(spark, f"{out_dir.rstrip('/')}/counts", STATE_COUNTS_SCHEMA)
 
 
 # Male fatality alerts ---------------------------------------------------------------------
