@@ -46,12 +46,17 @@ def feed_upsert(base: DataFrame, feed: DataFrame, kind: str, first_delivery_only
     the same key; with ``first_delivery_only`` each line counts only at its
     first arrival, which rules that case out too.
     """
+    columns = [f.name for f in TABLE_SCHEMAS[kind].fields]
+    return upsert(base.select(*columns), feed_winners(feed, kind, first_delivery_only), TABLE_KEYS[kind])
+
+
+def feed_winners(feed: DataFrame, kind: str, first_delivery_only: bool = False) -> DataFrame:
+    """The winning valid record per key among the feed lines of one kind."""
     if first_delivery_only:
         feed = feedlib.first_deliveries(feed)
     columns = [f.name for f in TABLE_SCHEMAS[kind].fields]
     records = feedlib.applicable_records(feed, kind)
-    winners = latest_per_key(records, TABLE_KEYS[kind], WINNER_ORDER, columns)
-    return upsert(base.select(*columns), winners, TABLE_KEYS[kind])
+    return latest_per_key(records, TABLE_KEYS[kind], WINNER_ORDER, columns)
 
 
 def units_feed_upsert(units: DataFrame, feed: DataFrame) -> DataFrame:
@@ -105,7 +110,10 @@ def apply_feed(spark: SparkSession, kind: str, table_dir: str, feed: DataFrame,
     """
     schema = TABLE_SCHEMAS[kind]
     base = read_current_version(spark, table_dir, schema)
-    merged = feed_upsert(base, feed, kind)
+    # The winners feed both the anti-join and the union; materialising them once
+    # in the checkpoint folder parses the feed lines a single time.
+    winners = feed_winners(feed, kind).checkpoint()
+    merged = upsert(base.select(*schema.fieldNames()), winners, TABLE_KEYS[kind])
     bad = feedlib.quarantine(feed).where(F.col("table_name") == kind)
     bad.write.mode("append").parquet(quarantine_dir)
     return rewrite_table(spark, merged, table_dir)
