@@ -88,9 +88,8 @@ def unit_key_conflicts(units: DataFrame) -> DataFrame:
 
 def _profile(df: DataFrame, table_name: str, skip: set[str]) -> DataFrame:
     columns = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string" and f.name not in skip]
-    long = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])).alias("cv")
-    ).select("cv.column_name", "cv.value")
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns]
+    long = df.select(F.explode(F.array(*pairs)).alias("cv")).select("cv.column_name", "cv.value")
     return (
         long.groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("rows"))

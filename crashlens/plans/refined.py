@@ -119,7 +119,9 @@ def property_shown(damages: DataFrame) -> DataFrame:
     return damages.where(text.isNotNull() & (text != "") & ~text.isin("NONE", "NO DAMAGE"))
 
 
-def insured_severe_no_property_same_unit(units: DataFrame, damages: DataFrame, min_level_exclusive: int = 4) -> DataFrame:
+def insured_severe_no_property_same_unit(
+    units: DataFrame, damages: DataFrame, min_level_exclusive: int = 4
+) -> DataFrame:
     """Crashes with one insured car unit damaged above the level on both scales
     and no damages row showing property (crashes without damages rows qualify).
 
@@ -149,10 +151,9 @@ def top_makes_speeding_vehicle_state(
     state among the states with most charges.  Columns: VEH_MAKE_ID, count."""
     colors = top_vehicle_colors(units, top_colors)
     states = top_offence_plate_states(charges, units, top_states)
-    drivers = licensed_drivers_by_type(persons).join(
-        speeding_persons(charges).where(F.col("CRASH_ID").isNotNull()), ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"], "left_semi"
-    )
-    chosen_units = keep_top_members(keep_top_members(units, colors, "VEH_COLOR_ID"), states, "VEH_LIC_STATE_ID", "VEH_LIC_STATE_ID")
+    speeders = speeding_persons(charges).where(F.col("CRASH_ID").isNotNull())
+    drivers = licensed_drivers_by_type(persons).join(speeders, ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"], "left_semi")
+    chosen_units = keep_top_members(keep_top_members(units, colors, "VEH_COLOR_ID"), states, "VEH_LIC_STATE_ID")
     counts = pair_counts(drivers, chosen_units, UNIT_KEY, right_groups=["VEH_MAKE_ID"])
     return top_k(counts, "count", "VEH_MAKE_ID", k)
 

@@ -185,4 +185,6 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     combines map-side, so a file delivered many times costs one row per task.
     """
     first = feed.groupBy("file_name", "line_no").agg(F.min(F.struct("arrived_at", "line")).alias("_first"))
-    return first.select("file_name", "line_no", F.col("_first.line").alias("line"), F.col("_first.arrived_at").alias("arrived_at"))
+    return first.select(
+        "file_name", "line_no", F.col("_first.line").alias("line"), F.col("_first.arrived_at").alias("arrived_at")
+    )

@@ -51,7 +51,10 @@ def load_feed_files(spark: SparkSession, landing_dir: str, tables_dir: str) -> D
         written = spark.read.parquet(f"{tables_dir}/{kind}")
         parts.append(
             delivered_files(spark, folder).select(
-                F.lit(kind).alias("table_name"), F.lit(1).alias("_file"), F.lit(0).alias("_record"), F.lit(0).alias("_null")
+                F.lit(kind).alias("table_name"),
+                F.lit(1).alias("_file"),
+                F.lit(0).alias("_record"),
+                F.lit(0).alias("_null"),
             )
         )
         parts.append(

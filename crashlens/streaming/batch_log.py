@@ -31,6 +31,7 @@ def _listing(spark: SparkSession, path: str):
 def committed_attempts(spark: SparkSession, table_dir: str) -> dict[int, str]:
     """Batch id -> path of its first committed attempt folder."""
     fs, batches = _listing(spark, table_dir)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     chosen: dict[int, str] = {}
     for batch in batches:
         name = batch.getName()
@@ -39,7 +40,7 @@ def committed_attempts(spark: SparkSession, table_dir: str) -> dict[int, str]:
         done = sorted(
             a.toString()
             for a in _listing(spark, batch.toString())[1]
-            if a.getName().startswith("attempt=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(a, "_SUCCESS"))
+            if a.getName().startswith("attempt=") and fs.exists(hadoop_path(a, "_SUCCESS"))
         )
         if done:
             chosen[int(name.split("=", 1)[1])] = done[0]

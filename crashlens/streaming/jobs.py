@@ -44,7 +44,9 @@ def read_landing(spark: SparkSession, folder: str, schema: StructType, files_per
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def _start(stream: DataFrame, sink: Callable, checkpoint_dir: str, output_mode: str, available_now: bool) -> StreamingQuery:
+def _start(
+    stream: DataFrame, sink: Callable, checkpoint_dir: str, output_mode: str, available_now: bool
+) -> StreamingQuery:
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_dir).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -93,7 +95,8 @@ def bucketed_person_weights(persons: DataFrame, table_dir: str, buckets: int | N
         )
     elif not spark.catalog.tableExists(name):
         spark.sql(
-            f"CREATE TABLE {name} (CRASH_ID STRING, UNIT_NBR INT, PRSN_NBR INT, DRVR_LIC_STATE_ID STRING, _rows BIGINT) "
+            f"CREATE TABLE {name} "
+            "(CRASH_ID STRING, UNIT_NBR INT, PRSN_NBR INT, DRVR_LIC_STATE_ID STRING, _rows BIGINT) "
             f"USING parquet CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {n} BUCKETS LOCATION '{table_dir}'"
         )
     return spark.table(name)
@@ -249,7 +252,8 @@ def feed_ingest_totals(spark: SparkSession, out_dir: str) -> DataFrame:
         )
         for kind in TABLE_NAMES
     ]
-    parts.append(read_batches(spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA).select("table_name", F.lit(0).alias("_ok")))
+    quarantined = read_batches(spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA)
+    parts.append(quarantined.select("table_name", F.lit(0).alias("_ok")))
     lines = parts[0]
     for p in parts[1:]:
         lines = lines.unionByName(p)
@@ -271,7 +275,9 @@ CORRECTION_SCHEMA = StructType([
 ])
 
 
-def start_units_upsert(feed: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+def start_units_upsert(
+    feed: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True
+) -> StreamingQuery:
     """Merge unit records from arriving feed files, latest arrival winning per unit key.
 
     Each batch keeps, per unit key, only its latest valid record (with the
