@@ -170,3 +170,38 @@ def test_first_delivery_only_ignores_late_redelivery(spark):
     feed = feed_df(spark, rows)
     assert [r.VEH_COLOR_ID for r in feed_jobs.feed_upsert(base, feed, "units").collect()] == ["RED"]
     assert [r.VEH_COLOR_ID for r in feed_jobs.feed_upsert(base, feed, "units", first_delivery_only=True).collect()] == ["BLU"]
+
+
+def _python_split(line):
+    """The splitting rule written out by hand: a field after a comma is either a
+    quoted run up to the next quote (quotes dropped) or everything up to the next comma."""
+    s = "," + line
+    fields, pos = [], 0
+    while pos < len(s):
+        if s[pos] != ",":
+            pos += 1
+            continue
+        start = pos + 1
+        if start < len(s) and s[start] == '"':
+            close = s.find('"', start + 1)
+            if close != -1:
+                fields.append(s[start + 1 : close])
+                pos = close + 1
+                continue
+        end = s.find(",", start)
+        end = len(s) if end == -1 else end
+        fields.append(s[start:end])
+        pos = end
+    return fields
+
+
+def test_split_fields_matches_rule_on_random_lines(spark):
+    import random
+
+    rng = random.Random(17)
+    # Random made-up lines over a tiny alphabet, so commas and quotes collide often.
+    lines = ["".join(rng.choice('ab, "') for _ in range(rng.randint(0, 24))) for _ in range(3000)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, line string")
+    got = {r.i: r.f for r in df.select("i", fl.split_fields("line").alias("f")).collect()}
+    for i, line in enumerate(lines):
+        assert got[i] == _python_split(line), repr(line)
