@@ -7,14 +7,17 @@ from __future__ import annotations
 
 import datetime
 import os
+import random
+import re
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType, IntegerType
 
 from crashlens.operators.merge import latest_per_key, upsert
 from crashlens.plans import feed_jobs
 from crashlens.sources import feed as fl
-from crashlens.sources.schemas import UNITS
+from crashlens.sources.schemas import TABLE_SCHEMAS, UNITS
 from crashlens.sources.tables import read_csv_table
 
 T0 = datetime.datetime(2024, 1, 1, 8, 0, 0)
@@ -92,8 +95,6 @@ def test_csv_reader_binds_by_position(spark):
 
 
 def test_latest_wins_against_brute_force(spark):
-    import random
-
     rng = random.Random(11)
     rows = []
     for i in range(400):
@@ -196,8 +197,6 @@ def _python_split(line):
 
 
 def test_split_fields_matches_rule_on_random_lines(spark):
-    import random
-
     rng = random.Random(17)
     # Random made-up lines over a tiny alphabet, so commas and quotes collide often.
     lines = ["".join(rng.choice('ab, "') for _ in range(rng.randint(0, 24))) for _ in range(3000)]
@@ -205,3 +204,41 @@ def test_split_fields_matches_rule_on_random_lines(spark):
     got = {r.i: r.f for r in df.select("i", fl.split_fields("line").alias("f")).collect()}
     for i, line in enumerate(lines):
         assert got[i] == _python_split(line), repr(line)
+
+
+def _python_status(kind_ints, kind_floats, n_fields, line):
+    if line == "":
+        return "empty"
+    fields = _python_split(line)
+    if len(fields) != n_fields:
+        return "field_count"
+    for i in kind_ints:
+        v = fields[i]
+        if v != "" and not (re.fullmatch(r"[+-]?[0-9]+", v) and -(2**31) <= int(v) < 2**31):
+            return "bad_integer"
+    for i in kind_floats:
+        v = fields[i]
+        if v != "" and not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", v):
+            return "bad_float"
+    if fields[0] == "":
+        return "missing_key"
+    return "ok"
+
+
+def test_line_status_matches_rule_on_random_lines(spark):
+    rng = random.Random(23)
+    # Made-up field values, several of them malformed on purpose.
+    values = ["", "12", "+3", "-0", "007", "2.0", "N/A", "99999999999", "2147483647", "-2147483648", "x y", '"a, b"', ".5", "1."]
+    rows = []
+    for i in range(1500):
+        kind = rng.choice(["charges", "persons", "damages"])
+        n = len(TABLE_SCHEMAS[kind].fields) + rng.choice([0, 0, 0, -1, 1])
+        line = "" if rng.random() < 0.03 else ",".join(rng.choice(values) for _ in range(max(n, 1)))
+        rows.append((f"{kind}_20240101_{i:07d}.csv", 2, line, T0))
+    statuses = {r.file_name: r.status for r in feed_jobs.feed_line_validation(feed_df(spark, rows)).collect()}
+    for file_name, _, line, _ in rows:
+        kind = file_name.split("_")[0]
+        schema = TABLE_SCHEMAS[kind]
+        ints = [i for i, f in enumerate(schema.fields) if isinstance(f.dataType, IntegerType)]
+        floats = [i for i, f in enumerate(schema.fields) if isinstance(f.dataType, FloatType)]
+        assert statuses[file_name] == _python_status(ints, floats, len(schema.fields), line), (kind, line)

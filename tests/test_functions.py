@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -77,8 +78,6 @@ def _python_vin_status(vin):
 
 def test_vin_status_matches_python(spark):
     # Made-up VINs: a known valid one, its variants, and random strings.
-    import random
-
     rng = random.Random(3)
     alphabet = "0123456789ABCDEFGHJKLMNPRSTUVWXYZ"
     values = ["1M8GDM9AXKP042788", "1M8GDM9A1KP042788", "00000000000000000", "1m8gdm9axkp042788", "1M8GDM9AXKP04278",
