@@ -18,6 +18,13 @@ from crashlens.sources.tables import CrashTables, crash_tables
 
 REPORT_COLUMNS = "answer string, position int, item string, value bigint"
 
+# Key columns are written as JSON with NULL keys kept, so a NULL group reads {"VEH_MAKE_ID":null}.
+_JSON = {"ignoreNullFields": "false"}
+
+
+def _item(*key: str):
+    return F.to_json(F.struct(*key), _JSON).alias("item")
+
 
 def _ranked(name: str, df: DataFrame, key: list[str], value: str) -> DataFrame:
     """A top-k answer (at most a few dozen rows) with its position in count order."""
@@ -25,7 +32,7 @@ def _ranked(name: str, df: DataFrame, key: list[str], value: str) -> DataFrame:
     return df.select(
         F.lit(name).alias("answer"),
         F.row_number().over(Window.orderBy(*order)).alias("position"),
-        F.to_json(F.struct(*key)).alias("item"),
+        _item(*key),
         F.col(value).cast("bigint").alias("value"),
     )
 
@@ -43,7 +50,7 @@ def _unordered(name: str, df: DataFrame, key: list[str], value: str | None) -> D
     return df.select(
         F.lit(name).alias("answer"),
         F.lit(None).cast("int").alias("position"),
-        F.to_json(F.struct(*key)).alias("item"),
+        _item(*key),
         (F.col(value).cast("bigint") if value else F.lit(None).cast("bigint")).alias("value"),
     )
 
@@ -66,7 +73,7 @@ def crash_analysis_report(t: CrashTables) -> DataFrame:
         q.makes_by_injury_rank(units).select(
             F.lit("makes_by_injury_rank").alias("answer"),
             F.col("rn").alias("position"),
-            F.to_json(F.struct("VEH_MAKE_ID")).alias("item"),
+            _item("VEH_MAKE_ID"),
             F.col("rn").cast("bigint").alias("value"),
         ),
         _unordered(
