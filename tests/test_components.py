@@ -58,3 +58,12 @@ def test_only_valid_vins_link(spark):
     )
     got = {r.CRASH_ID: (r.component_id, r.component_size) for r in vin_linked_crash_components(units).collect()}
     assert got == {"c1": ("c1", 2), "c2": ("c1", 2), "c3": ("c3", 1), "c4": ("c4", 1), "c5": ("c5", 1), "c6": ("c6", 1)}
+
+
+def test_long_chain_with_smallest_ids_at_both_ends(spark):
+    order = [0, *range(2, 400), 1]
+    pairs = [(n, f"link{i}") for i, edge in enumerate(zip(order, order[1:])) for n in edge]
+    nodes = spark.createDataFrame([(n,) for n in order], "node long")
+    links = spark.createDataFrame(pairs, "node long, link string")
+    got = connected_components(nodes, links, "node", "link")
+    assert {r.component_id for r in got.collect()} == {0}
