@@ -5,11 +5,12 @@ have it set.  Texts whose fingerprints differ in at most ``max_distance`` bits
 are linked, and linked texts form groups.
 
 Links are found by the generalised pigeonhole principle.  The 64 bits are put
-into a few parts, correlated bits together; each part i gets its own threshold
-t_i with sum(t_i) = max_distance - parts + 1, so two fingerprints within the
-distance must agree up to t_i bits in at least one part.  Dynamic programming
-picks the thresholds (and the number of parts) with the fewest estimated
-candidates.  Fingerprints that meet no other under any part are settled there.
+into as many parts as bits may differ, correlated bits together; each part i
+gets its own threshold t_i with sum(t_i) = max_distance - parts + 1, so two
+fingerprints within the distance must agree up to t_i bits in at least one part.
+Dynamic programming picks the thresholds with the fewest estimated candidates.
+Fingerprints that meet no other under any part are settled there.  With so few
+parts each is wide enough to stay selective among billions of fingerprints.
 
 The candidates are then verified exactly without listing pairs: two words
 within d bits have a pivot within ceil(d/2) of the one and floor(d/2) of the
@@ -142,8 +143,8 @@ def allocate(total: int, ones: np.ndarray, groups: list[list[int]], distance: in
 def _candidates(prints: DataFrame, distance: int) -> DataFrame:
     """Rows of ``prints`` (id, fp) that some other row may be within ``distance`` of; none that is gets lost."""
     total, both = _bit_statistics(prints)
-    plans = [(allocate(total, np.diag(both), groups, distance), groups) for groups in (group_bits(both, total, m) for m in range(1, distance + 2))]
-    (_, thresholds), groups = min(plans, key=lambda plan: plan[0][0])
+    groups = group_bits(both, total, max(1, distance))
+    _, thresholds = allocate(total, np.diag(both), groups, distance)
     keys = []
     for part, (bits, threshold) in enumerate(zip(groups, thresholds)):
         if threshold < 0:
