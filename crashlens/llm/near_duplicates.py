@@ -207,6 +207,17 @@ def near_duplicates(
     )
 
 
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates: that with the smallest id.
+
+    Rows that repeat an id count as one; rows without an id can't be told apart and all stay.
+    """
+    groups = near_duplicates(docs, id_col, text_col)
+    first = stored(groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct(), "simhash")
+    kept = docs.join(first, id_col, "left_semi").dropDuplicates([id_col])
+    return kept.unionByName(docs.where(F.col(id_col).isNull()))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents: three-word shingles, at most two differing bits."""
     return near_duplicates(read(spark, data_dir, "documents"))

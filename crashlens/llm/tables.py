@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -22,8 +23,24 @@ def utf8(column: pa.Array) -> Iterator[bytes]:
 def slices(batches: Iterable[pa.RecordBatch], text: int, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """``batches`` cut into runs of rows whose texts (column ``text``) take about ``max_bytes``."""
     for batch in batches:
-        sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
         run = np.cumsum(sizes) // max_bytes
         starts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(run)] if len(run) else [0]
         for a, b in zip(starts, starts[1:]):
             yield batch.slice(a, b - a)
+
+
+def keep_rows(docs: DataFrame, text_col: str, judge: Callable[[], Callable[[pa.Array], list[bool]]]) -> DataFrame:
+    """The rows of ``docs`` whose text ``judge`` keeps, with all their columns.
+
+    Each task calls ``judge`` once for the function that it then asks about its texts.
+    """
+    names, at = docs.columns, docs.columns.index(text_col)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keeps = judge()
+        for batch in batches:
+            kept = batch.filter(pa.array(keeps(batch.column(at)), pa.bool_()))
+            yield pa.RecordBatch.from_arrays(kept.columns, names)
+
+    return docs.toDF(*(f"c{i}" for i in range(len(names)))).mapInArrow(scan, docs.schema)
