@@ -19,7 +19,7 @@ class StoredTable:
     def __init__(self, df: DataFrame, name: str):
         self._spark = df.sparkSession
         self._path = new_work_dir(self._spark, name)
-        df.write.parquet(self._path)
+        df.write.option("compression", "zstd").parquet(self._path)
         self.df = self._spark.read.schema(df.schema).parquet(self._path)
 
     def drop(self) -> None:
