@@ -5,8 +5,8 @@ smallest hash.  Consecutive starts with the same anchor form one stretch of text
 and equal strings lie in stretches with equal anchors, so stretches are grouped by
 anchor over the whole corpus and those whose anchor occurs once are settled.
 
-Each group of stretches gets a Burrows-Wheeler transform over letters of eight
-bytes.  Common prefixes of neighbouring suffixes are derived from it breadth
+Each group of stretches gets a Burrows-Wheeler transform.  Its letters are eighths
+of the sought length, named by a 64-bit hash and starting at every byte.  Common prefixes of neighbouring suffixes are derived from it breadth
 first: the suffixes that differ in their first letter come first, and each step
 backward through the transform finds those that differ one letter later.  The
 expansion stops at ``min_bytes``; neighbours not told apart by then share a string
@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from crashlens.llm.tables import read, slices, utf8
 from crashlens.storage import redealt, stored
 
-LETTER = 8
+#: Letters in a string of the sought length.
+LETTERS = 8
 ANCHOR = 16
 #: Long texts are cut into overlapping parts of this many starts.
 PART = 1 << 20
@@ -36,17 +37,31 @@ PLACE_BITS = np.uint64(24)
 
 def _words(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each position as one number."""
-    return np.ndarray(len(data) - LETTER + 1, "<u8", data, strides=(1,)).copy()
+    return np.ndarray(max(0, len(data) - 7), "<u8", data, strides=(1,)).copy()
+
+
+def _mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    hashes = left * np.uint64(0x9E3779B97F4A7C15) ^ right * np.uint64(0xC2B2AE3D27D4EB4F)
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    return hashes
+
+
+def _hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` (over 8) bytes from each position."""
+    found, covered = _words(data), 8
+    while covered < size:
+        step = min(covered, size - covered)
+        found = _mixed(found[:-step], found[step:])
+        covered += step
+    return found
 
 
 def stretches(text: bytes, min_bytes: int) -> Iterator[tuple[int, int, int]]:
     """(start, end, anchor hash) of the stretches of ``text``; together they hold every string of ``min_bytes`` bytes."""
     for begin in range(0, len(text) - min_bytes + 1, PART):
         data = np.frombuffer(text[begin : begin + PART + min_bytes - 1], np.uint8)
-        words = _words(data)
-        hashes = words[:-LETTER] * np.uint64(0x9E3779B97F4A7C15) ^ words[LETTER:] * np.uint64(0xC2B2AE3D27D4EB4F)
-        hashes ^= hashes >> np.uint64(32)
-        hashes *= np.uint64(0xD6E8FEB86659FD93)
+        hashes = _hashes(data, ANCHOR)
         places = np.arange(len(hashes), 0, -1, dtype=np.uint64)
         least = hashes >> PLACE_BITS << PLACE_BITS | places
         window, span = min_bytes - ANCHOR + 1, 1
@@ -61,38 +76,43 @@ def stretches(text: bytes, min_bytes: int) -> Iterator[tuple[int, int, int]]:
         yield from zip((starts + begin).tolist(), (ends + begin).tolist(), hashes[anchors].view(np.int64).tolist())
 
 
+def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rank of each key among the distinct ones, and the positions in order of their keys."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    ranks = np.empty(len(keys), np.int64)
+    ranks[order] = np.cumsum(np.append(False, ordered[1:] != ordered[:-1])[: len(keys)])
+    return ranks, order
+
+
 def repeated_starts(strings: list[bytes], min_bytes: int) -> list[np.ndarray]:
     """For each string, the starts of its substrings of ``min_bytes`` bytes that also start elsewhere in ``strings``."""
-    letters_needed = min_bytes // LETTER
+    size = min_bytes // LETTERS
     sizes = np.array([len(s) for s in strings])
     begins = np.cumsum(sizes + 1) - sizes - 1
-    data = np.frombuffer(b"\0".join(strings) + b"\0" * (LETTER + 1), np.uint8)
+    data = np.frombuffer(b"\0".join(strings) + b"\0" * size, np.uint8)
     total = int(sizes.sum()) + len(strings)
-    owner = np.repeat(np.arange(len(strings)), sizes + 1)
-    place = np.arange(total) - begins[owner]
-    real = place <= sizes[owner] - LETTER
+    place = np.arange(total) - np.repeat(begins, sizes + 1)
     # Places too near the end of their string for a whole letter get a letter of their own.
-    distinct, at = np.unique(_words(data)[:total][real], return_inverse=True)
+    real = place <= np.repeat(sizes, sizes + 1) - size
     letter = np.empty(total, np.int64)
-    letter[real] = at
-    letter[~real] = len(distinct) + np.arange(total - len(at))
-    del distinct, at
+    letter[real] = _ranks(_hashes(data, size)[:total][real])[0]
+    letter[~real] = total + np.arange(np.count_nonzero(~real))
     rank, span = letter, 1
-    while span < letters_needed:
-        following = rank[np.minimum(np.arange(total) + LETTER * span, total - 1)]
-        rank = np.unique(rank << 32 | following, return_inverse=True)[1]
+    while span < LETTERS:
+        following = np.append(rank[size * span :], np.zeros(min(size * span, total), np.int64))
+        rank, suffixes = _ranks(rank.astype(np.uint64) << np.uint64(32) | following.astype(np.uint64))
         span *= 2
-    suffixes = np.argsort(rank, kind="stable")
-    del rank
+    del rank, following
     # The transform: the letter before each suffix.  Sorted by it, entry t leads back to the suffix of rank t.
-    led = np.flatnonzero(place[suffixes] >= LETTER)
-    before = letter[suffixes[led] - LETTER]
-    order = np.argsort(before, kind="stable")
-    current, before = led[order], before[order]
+    led = np.flatnonzero(place[suffixes] >= size)
+    before = letter[suffixes[led] - size]
+    ordered = np.sort(before << 32 | np.arange(len(before)))
+    current, before = led[ordered & 0xFFFFFFFF], ordered >> 32
     same = np.flatnonzero(before[1:] == before[:-1]) + 1
     apart = np.ones(total, np.int32)
     apart[same] = 0
-    for _ in range(letters_needed - 1):
+    for _ in range(LETTERS - 1):
         interval = np.cumsum(apart)
         split = interval[current[same]] != interval[current[same - 1]]
         if not split.any():
@@ -206,10 +226,10 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     one text, overlaps included, and nothing of it is kept.  Returns ``id_col``,
     n_bytes, removed (byte runs of the original) and kept (the bytes left).  Null
     texts are empty; repeated rows remove each other.  ``min_bytes`` is a multiple
-    of 8, at least 24.
+    of 8, at least 64.
     """
-    if min_bytes % LETTER or min_bytes < ANCHOR + LETTER:
-        raise ValueError("min_bytes must be a multiple of 8 and at least 24")
+    if min_bytes % LETTERS or min_bytes < 64:
+        raise ValueError("min_bytes must be a multiple of 8 and at least 64")
     runs = repeated_spans(docs, id_col, text_col, min_bytes)
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("key"), F.col(text_col).cast("string").alias("text"))
     found = texts.join(runs, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("key") == F.col("of_key")), "left").select("id", "text", "runs")

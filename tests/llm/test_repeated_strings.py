@@ -23,7 +23,7 @@ def plain(texts: list[bytes], size: int) -> list[tuple[bytes, int]]:
 
 def test_matches_plain_index(spark):
     rng = random.Random(6)
-    for size in (40, 64):
+    for size in (64, 72):
         letters = "abcdefgh é漢\0"
         text = lambda n: "".join(rng.choice(letters) for _ in range(n))
         shared = [text(n) for n in (size - 8, size, size + 5, 150, 300)]
@@ -38,6 +38,6 @@ def test_matches_plain_index(spark):
 
 
 def test_repeated_rows_and_empty_table(spark):
-    docs = spark.createDataFrame([(1, "x" * 20 + "y" * 30)] * 2 + [(None, "z" * 10)], "doc_id int, text string")
-    assert sorted(len(r.kept) for r in remove_repeated_strings(docs, min_bytes=40).collect()) == [0, 0, 10]
+    docs = spark.createDataFrame([(1, "x" * 40 + "y" * 30)] * 2 + [(None, "z" * 10)], "doc_id int, text string")
+    assert sorted(len(r.kept) for r in remove_repeated_strings(docs, min_bytes=64).collect()) == [0, 0, 10]
     assert remove_repeated_strings(docs.limit(0)).count() == 0
