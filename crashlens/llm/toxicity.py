@@ -67,14 +67,16 @@ def fit(
     fairness: float = 10.0,
     ridge: float = 1e-3,
     rounds: int = 300,
+    toxic_weight: float = 2.0,
 ) -> tuple[dict[bytes, float], float]:
     """Word weights and bias.
 
     ``fairness`` weighs the squared score change between a text and its
-    counterfactuals against the logistic loss.
+    counterfactuals against the logistic loss; ``toxic_weight`` how much more a
+    missed toxic text costs than a clean one rejected.
     """
     kinds = [[t.encode() for t in kind] for kind in terms]
-    vocabulary = sorted({*_informative(sets, labels, 5, 4.0), *(t for kind in kinds for t in kind)})
+    vocabulary = sorted({*_informative(sets, labels, 5, 3.0), *(t for kind in kinds for t in kind)})
     number = {w: i for i, w in enumerate(vocabulary)}
     rows = [[number[w] for w in words if w in number] for words in sets]
     row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
@@ -85,10 +87,11 @@ def fit(
     )
     left, right = np.array(list(swaps), np.int64).reshape(-1, 2).T
     weight = 2 * fairness * np.array(list(swaps.values()), float) / len(rows)
+    cost = np.where(labels > 0, toxic_weight, 1.0) / len(rows)
     w, bias = np.zeros(len(vocabulary)), 0.0
     square_w, square_b = np.full(len(vocabulary), 1e-8), 1e-8
     for _ in range(rounds):
-        error = (1 / (1 + np.exp(-(np.bincount(row, w[column], len(rows)) + bias))) - labels) / len(rows)
+        error = (1 / (1 + np.exp(-(np.bincount(row, w[column], len(rows)) + bias))) - labels) * cost
         change = weight * (w[left] - w[right])
         slope = np.bincount(column, error[row], len(w)) + ridge / len(rows) * w
         slope += np.bincount(left, change, len(w)) - np.bincount(right, change, len(w))

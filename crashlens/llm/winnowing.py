@@ -75,30 +75,19 @@ def fingerprint(docs: DataFrame, text_col: str = "text", gram_words: int = 4, wi
     return docs.withColumn("kept", winnow(F.col(text_col), gram_words, window))
 
 
-def with_next(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
-    """``docs`` with ``next_<column>`` of the row that follows by id; the first row follows the last.
+def beside_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, text, run, guest): the rows of ``docs`` in runs that each end with the first row of the run after it.
 
-    Whole-number ids are dealt out in runs of consecutive ids, each closed by a
-    copy of the first row of the run after it, so no task sorts more than a run.
-    Among rows with equal ids the order is that of ``columns``.  Rows without an id
-    form a run of their own, whose last row has no next one.
+    Whole-number ids are dealt out in runs of consecutive ids, so whoever sorts a
+    run sees every row beside the one that follows it.  The last run is followed
+    by the first.  Rows without an id form a run of their own without a guest.
     """
-    run = F.floor(F.col(id_col) / RUN)
-    placed = docs.select(id_col, *columns, run.alias("run"), F.lit(False).alias("guest"))
-    firsts = docs.where(F.col(id_col).isNotNull()).groupBy(run.alias("run")).agg(F.min(id_col).alias("first"))
-    in_order = Window.orderBy("run")
-    before = firsts.select(
-        "first",
-        F.coalesce(F.lag("run").over(in_order), F.max("run").over(Window.partitionBy())).alias("joins_run"),
-    )
-    guests = placed.drop("run", "guest").join(before, F.col(id_col) == F.col("first")).select(
-        id_col, *columns, F.col("joins_run").alias("run"), F.lit(True).alias("guest")
-    )
-    following = Window.partitionBy("run").orderBy("guest", id_col, *columns)
-    both = placed.union(guests)
-    return both.select(
-        id_col, *columns, "guest", *[F.lead(c).over(following).alias(f"next_{c}") for c in columns]
-    ).where(~F.col("guest")).drop("guest")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.floor(F.col(id_col) / RUN).alias("run"))
+    firsts = rows.where("id is not null").groupBy("run").agg(F.min_by(F.struct("id", "text"), "id").alias("first"))
+    runs = rows.where("id is not null").select("run").distinct()
+    before = F.coalesce(F.lag("run").over(Window.orderBy("run")), F.max("run").over(Window.partitionBy()))
+    guests = firsts.join(runs.select("run", before.alias("joins_run")), "run").select("first.*", F.col("joins_run").alias("run"))
+    return rows.withColumn("guest", F.lit(False)).union(guests.withColumn("guest", F.lit(True)))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +96,11 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     The edited text has its last quarter replaced by the beginning of the next document.
     """
     docs = read(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next(fingerprint(docs), "doc_id", ["text", "kept"])
+    following = Window.partitionBy("run").orderBy("guest", "id", "text")
+    pairs = fingerprint(beside_next(docs, "doc_id", "text")).select(
+        F.col("id").alias("doc_id"), "text", "kept", "guest",
+        F.lead("text").over(following).alias("next_text"), F.lead("kept").over(following).alias("next_kept"),
+    ).where("not guest")
     size = F.char_length("text")
     quarter = F.floor(size / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), size - quarter), F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), quarter))
