@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
+# \z, unlike $, doesn't match in front of a final line end.
+_INT_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def col_of(c: Column | str) -> Column:
@@ -63,7 +64,7 @@ def is_bad_int_text(text: Column) -> Column:
 
 def is_bad_decimal_text(text: Column) -> Column:
     """True for a non-empty field that is not a plain decimal number."""
-    return (text != "") & ~text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
+    return (text != "") & ~text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z")
 
 
 def strip_outer_space(text: Column | str) -> Column:

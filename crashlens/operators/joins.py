@@ -4,17 +4,20 @@ Many crash questions count the rows of an inner join, where repeated rows on
 either side multiply.  Building those pairs is quadratic within a key: a
 pile-up crash pairs every person with every unit.  ``pair_counts`` gets the
 same numbers by counting the right side per (key, category) first and joining
-each left row to those counts, so a left row meets at most one row per right
-category of its key and the join output stays linear in the left side.
+doing the same on the left, so a key held by a third of all rows joins as one row
+per category and the output never grows with the pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.storage import redealt
+
 
 def _names(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
@@ -41,24 +44,39 @@ def pair_counts(
     """Number of inner-join pairs per category, without building the pairs.
 
     ``left`` and ``right`` are paired on equal, non-NULL ``on`` columns, the way
-    an inner equi-join pairs them.  The right side is reduced to one row per
-    (key, category) with its row count; every left row joins those counts and
-    the counts are summed, partially aggregated in the same stage as the join.
-    A key held by a large share of the rows is split by adaptive execution's
-    skew handling, and its right side is only as large as its categories.
+    an inner equi-join pairs them.  Both sides are reduced, combining map-side, to
+    one row per (key, category) with its row count; matching counts are multiplied
+    and summed in the same stage as the join.
     The result has one row per value of ``by`` (default: all group columns)
     with the number of pairs, as a bigint.
     """
     on = _names(on)
     lg, rg = _names(left_groups), _names(right_groups)
     by = list(by) if by is not None else lg + rg
-    cond = None
-    for k in on:
-        c = F.col(k).isNotNull()
-        cond = c if cond is None else cond & c
-    rows = left.where(cond).select(*on, *lg)
-    counts = side_counts(right, on, rg, "_r")
-    return rows.join(counts, on, "inner").groupBy(*by).agg(F.sum("_r").cast("bigint").alias(name))
+    pairs = side_counts(left, on, lg, "_l").join(side_counts(right, on, rg, "_r"), on, "inner")
+    return pairs.groupBy(*by).agg(F.sum(F.col("_l") * F.col("_r")).cast("bigint").alias(name))
+
+
+def _whole(on: Sequence[str]) -> Column:
+    return reduce(Column.__and__, (F.col(k).isNotNull() for k in on))
+
+
+def _present(other: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The distinct whole keys of ``other``, dealt again so that the other side's hot keys can be split."""
+    return redealt(other.select(*on).where(_whole(on)).distinct(), on[0])
+
+
+def with_match(df: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose key occurs in ``other``; a key with a NULL part never does."""
+    on = _names(on)
+    return df.where(_whole(on)).join(_present(other, on), on, "left_semi").select(*df.columns)
+
+
+def without_match(df: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose key doesn't occur in ``other``; those with a NULL part stay out of the join."""
+    on = _names(on)
+    kept = df.where(_whole(on)).join(_present(other, on), on, "left_anti").select(*df.columns)
+    return kept.union(df.where(~_whole(on)))
 
 
 def keep_top_members(df: DataFrame, top: DataFrame, column: str, top_column: str | None = None) -> DataFrame:
@@ -78,5 +96,5 @@ def keys_in_all(key: str | Sequence[str], frames: Sequence[DataFrame]) -> DataFr
     key = _names(key)
     result = frames[0].select(*key).where(F.col(key[0]).isNotNull()).distinct()
     for other in frames[1:]:
-        result = result.join(other.select(*key), key, "left_semi")
+        result = result.join(other.select(*key).distinct(), key, "left_semi")
     return result

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.operators.joins import without_match
+
 
 def latest_per_key(records: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per key: the record that is greatest in ``order`` (then in its values).
@@ -34,5 +36,4 @@ def upsert(base: DataFrame, winners: DataFrame, key: Sequence[str]) -> DataFrame
     Base rows with a NULL key part never match a winner and are kept as they
     are, repeated rows included.
     """
-    kept = base.join(winners.select(*key), list(key), "left_anti")
-    return kept.unionByName(winners.select(*base.columns))
+    return without_match(base, winners, key).union(winners.select(*base.columns))

@@ -36,26 +36,23 @@ def write_quarantine(feed: DataFrame, out_dir: str) -> None:
     feedlib.quarantine(feed).write.partitionBy("table_name").parquet(f"{out_dir}/quarantine")
 
 
-def feed_upsert(base: DataFrame, feed: DataFrame, kind: str, first_delivery_only: bool = False) -> DataFrame:
+def feed_upsert(base: DataFrame, feed: DataFrame, kind: str) -> DataFrame:
     """Merge the feed's valid records of one kind into its base table, latest arrival winning per key.
 
     Base rows whose key has no winner stay as they are (repeats and NULL-key
     rows included); each key with a winner appears once with the winner's
-    values.  A redelivered file carries the same lines, so delivering it again
-    leaves the result unchanged unless it arrives after a newer correction of
-    the same key; with ``first_delivery_only`` each line counts only at its
-    first arrival, which rules that case out too.
+    values.  Each line counts only at its first arrival, so delivering a file again
+    changes nothing, even after a newer correction of the same key.
     """
     columns = [f.name for f in TABLE_SCHEMAS[kind].fields]
-    return upsert(base.select(*columns), feed_winners(feed, kind, first_delivery_only), TABLE_KEYS[kind])
+    return upsert(base.select(*columns), feed_winners(feed, kind), TABLE_KEYS[kind])
 
 
-def feed_winners(feed: DataFrame, kind: str, first_delivery_only: bool = False) -> DataFrame:
+def feed_winners(feed: DataFrame, kind: str) -> DataFrame:
     """The winning valid record per key among the feed lines of one kind."""
-    if first_delivery_only:
-        feed = feedlib.first_deliveries(feed)
     columns = [f.name for f in TABLE_SCHEMAS[kind].fields]
-    records = feedlib.applicable_records(feed, kind)
+    lines = feed.where(feedlib.file_kind("file_name") == kind)
+    records = feedlib.applicable_records(feedlib.first_deliveries(lines), kind)
     return latest_per_key(records, TABLE_KEYS[kind], WINNER_ORDER, columns)
 
 
@@ -69,32 +66,35 @@ def persons_feed_upsert(persons: DataFrame, feed: DataFrame) -> DataFrame:
     return feed_upsert(persons, feed, "persons")
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+def _versions(spark: SparkSession, table_dir: str, complete: bool = True) -> list[int]:
+    """Numbers of the stored versions, in order; without ``complete`` also of those whose write broke off."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
-    names = [status.getPath().getName() for status in fs.listStatus(path)]
-    return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
+    found = [status.getPath() for status in fs.listStatus(path)]
+    if complete:
+        found = [p for p in found if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+    return sorted(int(p.getName()[2:]) for p in found if p.getName().startswith("v=") and p.getName()[2:].isdigit())
 
 
 def rewrite_table(spark: SparkSession, merged: DataFrame, table_dir: str) -> DataFrame:
     """Write a merged table as the new version of the table stored at ``table_dir``.
 
     A table folder holds numbered versions (``v=0``, ``v=1`` ...); the merged rows
-    are written as the next version and readers take the highest one, so a
-    failed write never leaves readers with a half-written table and the version
-    that was read stays intact while the new one is written.  Returns the table
+    are written as the next version and readers take the highest complete one (its
+    ``_SUCCESS`` marker is written last), so a write that dies leaves the current
+    version as it was.  Returns the table
     as read back from its new version.
     """
-    target = f"{table_dir.rstrip('/')}/v={max(_versions(spark, table_dir), default=-1) + 1}"
+    target = f"{table_dir.rstrip('/')}/v={max(_versions(spark, table_dir, complete=False), default=-1) + 1}"
     merged.write.mode("errorifexists").parquet(target)
     return spark.read.schema(merged.schema).parquet(target)
 
 
 def read_current_version(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    """The highest-numbered version of a versioned table folder."""
+    """The highest-numbered complete version of a versioned table folder."""
     versions = _versions(spark, table_dir)
     if not versions:
         raise FileNotFoundError(f"no table versions under {table_dir}")
@@ -114,9 +114,11 @@ def apply_feed(spark: SparkSession, kind: str, table_dir: str, feed: DataFrame,
     # in the checkpoint folder parses the feed lines a single time.
     winners = feed_winners(feed, kind).checkpoint()
     merged = upsert(base.select(*schema.fieldNames()), winners, TABLE_KEYS[kind])
+    current = rewrite_table(spark, merged, table_dir)
+    # After the table, so that repeating a failed merge stores its bad lines once.
     bad = feedlib.quarantine(feed).where(F.col("table_name") == kind)
     bad.write.mode("append").parquet(quarantine_dir)
-    return rewrite_table(spark, merged, table_dir)
+    return current
 
 
 def feed_lateness_by_day(feed: DataFrame, late_after_days: int = 2) -> DataFrame:

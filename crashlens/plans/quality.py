@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.operators.joins import without_match
 from crashlens.functions.columns import vin_status
 from crashlens.sources.schemas import PERSON_KEY, TABLE_NAMES, UNIT_KEY
 from crashlens.sources.tables import crash_tables
@@ -15,7 +16,7 @@ PLACEHOLDER_VALUES = ["NA", "UNKNOWN"]
 
 def _orphans(child: DataFrame, parent: DataFrame, key: list[str]) -> DataFrame:
     """Child rows with no parent row of equal, non-NULL key (a NULL part never matches)."""
-    return child.join(parent.select(*key).distinct(), key, "left_anti")
+    return without_match(child, parent.select(*key).distinct(), key)
 
 
 def orphan_person_rows(persons: DataFrame, units: DataFrame) -> DataFrame:

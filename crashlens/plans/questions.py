@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions.columns import damage_level, injury_total, is_speeding_charge
-from crashlens.operators.joins import keep_top_members, pair_counts
+from crashlens.operators.joins import keep_top_members, pair_counts, with_match
 from crashlens.operators.ranking import rank_slice, top_k, top_k_by_count, top_per_group
 from crashlens.sources.schemas import PERSON_KEY, UNIT_KEY
 from crashlens.sources.tables import crash_tables
@@ -30,14 +30,18 @@ def _scalar(df: DataFrame, name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
+def male_deaths_per_crash(persons: DataFrame) -> DataFrame:
+    """Male dead of every crash that has any, summed over person rows.  Columns: CRASH_ID, male_deaths."""
+    killed = (F.col("PRSN_GNDR_ID") == "MALE") & (F.col("DEATH_CNT") > 0)
+    return persons.where(killed).groupBy("CRASH_ID").agg(F.sum("DEATH_CNT").alias("male_deaths"))
+
+
 def male_fatality_crashes(persons: DataFrame, min_deaths_exclusive: int = 2) -> DataFrame:
     """Crashes whose male dead, summed over person rows, exceed the threshold.
 
     A NULL CRASH_ID forms its own group.  Columns: crash_count.
     """
-    male_dead = persons.where((F.col("PRSN_GNDR_ID") == "MALE") & (F.col("DEATH_CNT") > 0))
-    per_crash = male_dead.groupBy("CRASH_ID").agg(F.sum("DEATH_CNT").alias("male_deaths"))
-    return _scalar(per_crash.where(F.col("male_deaths") > min_deaths_exclusive), "crash_count")
+    return _scalar(male_deaths_per_crash(persons).where(F.col("male_deaths") > min_deaths_exclusive), "crash_count")
 
 
 def two_wheeler_count(units: DataFrame) -> DataFrame:
@@ -138,7 +142,7 @@ def insured_severe_no_property(damages: DataFrame, units: DataFrame, min_level_e
     """
     flags = crash_damage_flags(units, min_level_exclusive).where(F.col("severe") & F.col("insured_car"))
     no_property = damages.where(F.col("DAMAGED_PROPERTY").isNull()).select("CRASH_ID")
-    return _scalar(flags.join(no_property, "CRASH_ID", "left_semi"), "crash_count")
+    return _scalar(with_match(flags, no_property, "CRASH_ID"), "crash_count")
 
 
 def speeding_charges(charges: DataFrame) -> DataFrame:
@@ -195,7 +199,7 @@ def top_makes_speeding(
     colors = top_vehicle_colors(units, top_colors)
     states = top_speeding_states(charges, persons, top_states)
     speeders = speeding_charges(charges).where(_complete(*PERSON_KEY)).select(*PERSON_KEY)
-    drivers = licensed_drivers_by_type(persons).join(speeders, PERSON_KEY, "left_semi")
+    drivers = with_match(licensed_drivers_by_type(persons), speeders, PERSON_KEY)
     drivers = keep_top_members(drivers, states, "DRVR_LIC_STATE_ID")
     colored_units = keep_top_members(units, colors, "VEH_COLOR_ID")
     counts = pair_counts(drivers, colored_units, UNIT_KEY, right_groups=["VEH_MAKE_ID"])

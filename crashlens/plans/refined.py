@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions.columns import damage_level
-from crashlens.operators.joins import keep_top_members, pair_counts
+from crashlens.operators.joins import keep_top_members, pair_counts, with_match, without_match
 from crashlens.operators.ranking import number_rows, top_k, top_k_by_count, top_per_group
 from crashlens.plans.questions import (
     licensed_drivers_by_class,
@@ -46,7 +46,7 @@ def booked_two_wheelers(units: DataFrame, charges: DataFrame) -> DataFrame:
         .select(*UNIT_KEY)
         .distinct()
     )
-    booked = motorcycles.join(charges.select(*UNIT_KEY), UNIT_KEY, "left_semi")
+    booked = with_match(motorcycles, charges.select(*UNIT_KEY), UNIT_KEY)
     return _count_rows(booked, "unit_count")
 
 
@@ -108,7 +108,7 @@ def alcohol_factor_zips(units: DataFrame, persons: DataFrame, k: int = 5) -> Dat
             alcohol = alcohol | F.coalesce(F.col(c).contains(word), F.lit(False))
     cars = units.where(F.col("VEH_BODY_STYL_ID").contains("CAR") & alcohol & _not_null(*UNIT_KEY))
     drivers = persons.where(F.col("PRSN_TYPE_ID") == "DRIVER").select(*UNIT_KEY, "DRVR_ZIP")
-    zips = drivers.join(cars.select(*UNIT_KEY).distinct(), UNIT_KEY, "left_semi")
+    zips = with_match(drivers, cars.select(*UNIT_KEY).distinct(), UNIT_KEY)
     counts = zips.groupBy("DRVR_ZIP").agg(F.count_distinct("CRASH_ID").alias("crash_count"))
     return top_k(counts, "crash_count", "DRVR_ZIP", k)
 
@@ -134,7 +134,7 @@ def insured_severe_no_property_same_unit(
         & F.col("VEH_BODY_STYL_ID").contains("CAR")
         & (F.col("FIN_RESP_TYPE_ID") != "NA")
     ).select("CRASH_ID").distinct()
-    clean = qualifying.join(property_shown(damages).select("CRASH_ID"), "CRASH_ID", "left_anti")
+    clean = without_match(qualifying, property_shown(damages).select("CRASH_ID"), "CRASH_ID")
     return _count_rows(clean, "crash_count")
 
 
@@ -152,7 +152,7 @@ def top_makes_speeding_vehicle_state(
     colors = top_vehicle_colors(units, top_colors)
     states = top_offence_plate_states(charges, units, top_states)
     speeders = speeding_persons(charges).where(F.col("CRASH_ID").isNotNull())
-    drivers = licensed_drivers_by_type(persons).join(speeders, ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"], "left_semi")
+    drivers = with_match(licensed_drivers_by_type(persons), speeders, ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"])
     chosen_units = keep_top_members(keep_top_members(units, colors, "VEH_COLOR_ID"), states, "VEH_LIC_STATE_ID")
     counts = pair_counts(drivers, chosen_units, UNIT_KEY, right_groups=["VEH_MAKE_ID"])
     return top_k(counts, "count", "VEH_MAKE_ID", k)
@@ -165,7 +165,7 @@ def distinct_hit_and_run_units(persons: DataFrame, units: DataFrame) -> DataFram
     """
     hnr = units.where((F.col("VEH_HNR_FL") == "Y") & _not_null(*UNIT_KEY)).select(*UNIT_KEY).distinct()
     licensed = licensed_drivers_by_class(persons).select(*UNIT_KEY)
-    return _count_rows(hnr.join(licensed, UNIT_KEY, "left_semi"), "unit_count")
+    return _count_rows(with_match(hnr, licensed, UNIT_KEY), "unit_count")
 
 
 def fatal_crashes(persons: DataFrame) -> DataFrame:
@@ -178,7 +178,7 @@ def top_factors_in_fatal_crashes(units: DataFrame, persons: DataFrame, k: int =
 
     Columns: CONTRIB_FACTR_1_ID, count.
     """
-    fatal_units = units.join(fatal_crashes(persons), "CRASH_ID", "left_semi")
+    fatal_units = with_match(units, fatal_crashes(persons), "CRASH_ID")
     return top_k_by_count(fatal_units, "CONTRIB_FACTR_1_ID", k)
 
 

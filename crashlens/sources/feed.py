@@ -25,7 +25,7 @@ PROVENANCE = ["file_name", "line_no", "arrived_at"]
 # Each field is preceded by a comma once one is put in front of the line.
 _FIELD = r',("[^"]*"|[^,]*)'
 
-STATUSES = ["ok", "empty", "field_count", "bad_integer", "bad_float", "missing_key"]
+STATUSES = ["ok", "empty", "field_count", "bad_integer", "bad_float", "missing_key", "unknown_kind"]
 
 
 def file_kind(file_name: Column | str = "file_name") -> Column:
@@ -61,31 +61,12 @@ def split_fields(line: Column | str = "line") -> Column:
     return F.when(c.contains('"'), quoted).otherwise(F.split(c, ",", -1))
 
 
-def spread_for_parsing(feed: DataFrame) -> DataFrame:
-    """Spread a batch of lines over the cluster's cores when it arrives in fewer splits.
-
-    Parsing is CPU-bound and row-local, so a feed read from one small file
-    would otherwise be parsed by a single task.  Inputs with at least as many
-    splits as cores - any large input - are left exactly as they are, with no
-    extra shuffle; streams are never touched.
-    """
-    if feed.isStreaming:
-        return feed
-    cores = feed.sparkSession.sparkContext.defaultParallelism
-    if feed.rdd.getNumPartitions() >= cores:
-        return feed
-    return feed.repartition(cores)
-
-
 def data_lines(feed: DataFrame, kinds: list[str] | None = None) -> DataFrame:
-    """Feed rows after each file's header line, tagged with table_name and fields."""
-    kinds = kinds or TABLE_NAMES
-    return (
-        spread_for_parsing(feed.where(F.col("line_no") > 1))
-        .withColumn("table_name", file_kind("file_name"))
-        .where(F.col("table_name").isin(kinds))
-        .withColumn("fields", split_fields("line"))
-    )
+    """Feed rows after each file's header line, tagged with table_name and fields; of all kinds by default."""
+    lines = feed.where(F.col("line_no") > 1).withColumn("table_name", file_kind("file_name"))
+    if kinds:
+        lines = lines.where(F.col("table_name").isin(kinds))
+    return lines.withColumn("fields", split_fields("line"))
 
 
 def _status_for(kind: str, fields: Column, line: Column) -> Column:
@@ -114,13 +95,14 @@ def line_status(table_name: Column, fields: Column, line: Column) -> Column:
     'empty' (empty line), 'field_count' (not the kind's declared column count),
     'bad_integer' (an int column holds something other than an optional sign
     and ASCII digits within 32 bits), 'bad_float' (the blood-alcohol result is
-    not a decimal number), 'missing_key' (empty first field), else 'ok'.
+    not a decimal number), 'missing_key' (empty first field), 'unknown_kind'
+    (a file of none of the six kinds), else 'ok'.
     """
     expr = None
     for kind in TABLE_NAMES:
         expr = (F.when(table_name == kind, _status_for(kind, fields, line)) if expr is None
                 else expr.when(table_name == kind, _status_for(kind, fields, line)))
-    return expr
+    return expr.otherwise("unknown_kind")
 
 
 def validate_lines(feed: DataFrame) -> DataFrame:

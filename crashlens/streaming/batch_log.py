@@ -28,29 +28,31 @@ def _listing(spark: SparkSession, path: str):
     return fs, [status.getPath() for status in fs.listStatus(p) if status.isDirectory()]
 
 
+def _committed(spark: SparkSession, batch_dir: str) -> str | None:
+    """Path of the first committed attempt in one batch's folder."""
+    fs, attempts = _listing(spark, batch_dir)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    done = (a.toString() for a in attempts if a.getName().startswith("attempt=") and fs.exists(hadoop_path(a, "_SUCCESS")))
+    return min(done, default=None)
+
+
 def committed_attempts(spark: SparkSession, table_dir: str) -> dict[int, str]:
     """Batch id -> path of its first committed attempt folder."""
-    fs, batches = _listing(spark, table_dir)
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    _, batches = _listing(spark, table_dir)
     chosen: dict[int, str] = {}
     for batch in batches:
         name = batch.getName()
         if not name.startswith("batch_id="):
             continue
-        done = sorted(
-            a.toString()
-            for a in _listing(spark, batch.toString())[1]
-            if a.getName().startswith("attempt=") and fs.exists(hadoop_path(a, "_SUCCESS"))
-        )
-        if done:
-            chosen[int(name.split("=", 1)[1])] = done[0]
+        if done := _committed(spark, batch.toString()):
+            chosen[int(name.split("=", 1)[1])] = done
     return chosen
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     """Write the rows of one micro-batch unless an earlier attempt already committed them."""
     table_dir = table_dir.rstrip("/")
-    if batch_id in committed_attempts(df.sparkSession, table_dir):
+    if _committed(df.sparkSession, f"{table_dir}/batch_id={batch_id}"):
         return
     df.write.parquet(f"{table_dir}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}")
 

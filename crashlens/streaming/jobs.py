@@ -16,6 +16,8 @@ gives the same final tables.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +41,8 @@ FEED_LINE_SCHEMA = StructType([
 WINNER_ORDER = ["arrived_at", "file_name", "line_no"]
 
 
-def read_landing(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the parquet files landing in ``folder``, oldest first."""
+def read_landing(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
+    """A stream of the parquet files landing in ``folder``, oldest first; a backlog is taken in large batches."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
@@ -79,25 +81,29 @@ def bucketed_person_weights(persons: DataFrame, table_dir: str, buckets: int | N
     static side is joined where it lies, never re-shuffled.
     """
     spark = persons.sparkSession
-    n = buckets or spark.sparkContext.defaultParallelism
-    name = "person_state_weights_" + "".join(ch if ch.isalnum() else "_" for ch in table_dir)[-80:]
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    exists = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = hadoop_path(table_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    # The folder's name keeps the number of buckets, its marker tells that the write ended.
+    stored = [p.getPath() for p in fs.listStatus(root)] if fs.exists(root) else []
+    complete = sorted(p.getName() for p in stored if p.getName().startswith("buckets=") and fs.exists(hadoop_path(p, "_SUCCESS")))
+    folder = complete[0] if complete else f"buckets={buckets or spark.sparkContext.defaultParallelism}-{uuid.uuid4().hex[:12]}"
+    path = f"{table_dir.rstrip('/')}/{folder}"
+    name = f"person_state_weights_{hashlib.sha256(path.encode()).hexdigest()[:32]}"
     keys = ", ".join(PERSON_KEY)
-    if not exists:
+    if not complete:
         (
             person_state_weights(persons)
-            .write.bucketBy(n, *PERSON_KEY)
+            .write.bucketBy(int(folder[8:].split("-")[0]), *PERSON_KEY)
             .sortBy(*PERSON_KEY)
-            .option("path", table_dir)
+            .option("path", path)
             .saveAsTable(name)
         )
     elif not spark.catalog.tableExists(name):
         spark.sql(
             f"CREATE TABLE {name} "
             "(CRASH_ID STRING, UNIT_NBR INT, PRSN_NBR INT, DRVR_LIC_STATE_ID STRING, _rows BIGINT) "
-            f"USING parquet CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {n} BUCKETS LOCATION '{table_dir}'"
+            f"USING parquet CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {int(folder[8:].split('-')[0])} BUCKETS LOCATION '{path}'"
         )
     return spark.table(name)
 
@@ -284,10 +290,12 @@ def start_units_upsert(
     arrival, file and line that rank it) in ``<out_dir>/corrections``, and
     writes its defective lines to ``<out_dir>/quarantine``.  Because the winner
     is a maximum, merging batch winners gives the same table whatever the batch
-    boundaries, and replaying a batch rewrites the same folder.
+    boundaries, and replaying a batch rewrites the same folder.  A defective line
+    that is delivered again is listed again, with its first arrival.
     """
-    units_lines = feed.where(feedlib.file_kind("file_name") == "units")
-    checked = checked_lines(units_lines)
+    units_lines = feed.where((feedlib.file_kind("file_name") == "units") & (F.col("line_no") > 1))
+    # A line's first arrival stays in the state; delivered again, it comes out with that arrival and changes no winner.
+    checked = checked_lines(feedlib.first_deliveries(units_lines))
     key_ok = F.lit(True)
     for k in TABLE_KEYS["units"]:
         key_ok = key_ok & F.col(k).isNotNull()
@@ -303,7 +311,7 @@ def start_units_upsert(
         write_batch(bad, f"{out_dir}/quarantine", batch_id)
         batch.unpersist()
 
-    return _start(checked, sink, checkpoint_dir, "append", available_now)
+    return _start(checked, sink, checkpoint_dir, "update", available_now)
 
 
 def current_units(spark: SparkSession, base_units: DataFrame, out_dir: str) -> DataFrame:

@@ -54,6 +54,7 @@ def test_validation_statuses_and_binding(spark):
     feed = feed_df(spark, rows)
     status = {(r.file_name[:7], r.line_no): r.status for r in feed_jobs.feed_line_validation(feed).collect()}
     assert status == {
+        ("other_2", 2): "unknown_kind",
         ("charges", 2): "ok", ("charges", 3): "empty", ("charges", 4): "bad_integer", ("charges", 5): "bad_integer",
         ("charges", 6): "field_count", ("charges", 7): "missing_key", ("charges", 8): "ok",
         ("charges", 9): "bad_integer", ("charges", 10): "ok", ("persons", 2): "bad_float", ("persons", 3): "ok",
@@ -150,7 +151,7 @@ def test_lateness(spark):
     assert got == [("units", datetime.date(2024, 1, 1), 2, 3, 1)]
 
 
-def test_first_delivery_only_ignores_late_redelivery(spark):
+def test_late_redelivery_changes_nothing(spark):
     header = ",".join(f.name for f in UNITS.fields)
 
     def unit_line(color):
@@ -169,8 +170,7 @@ def test_first_delivery_only_ignores_late_redelivery(spark):
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in UNITS.fields]
     )
     feed = feed_df(spark, rows)
-    assert [r.VEH_COLOR_ID for r in feed_jobs.feed_upsert(base, feed, "units").collect()] == ["RED"]
-    assert [r.VEH_COLOR_ID for r in feed_jobs.feed_upsert(base, feed, "units", first_delivery_only=True).collect()] == ["BLU"]
+    assert [r.VEH_COLOR_ID for r in feed_jobs.feed_upsert(base, feed, "units").collect()] == ["BLU"]
 
 
 def _python_split(line):
