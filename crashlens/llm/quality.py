@@ -14,10 +14,11 @@ labelled rows that the fit did not see.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,12 +99,16 @@ def calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
-def fit(texts: Iterable[list[str]], labels: np.ndarray, least: int = 5, cost: float = 1.0, rounds: int = 20) -> tuple[dict[str, float], float]:
-    """Feature weights and bias whose sum is the log odds of label 1."""
-    texts = [set(t) | {"bias"} for t in texts]
-    counts = Counter(f for t in texts for f in t)
-    number = {f: i for i, f in enumerate(sorted(f for f, n in counts.items() if n >= min(least, len(texts))))}
-    rows = [np.array(sorted(number[f] for f in t if f in number), np.int64) for t in texts]
+def fit(names: list[str], texts: list[np.ndarray], labels: np.ndarray, least: int = 5, cost: float = 1.0, rounds: int = 20) -> tuple[dict[str, float], float]:
+    """Feature weights and bias whose sum is the log odds of label 1.
+
+    Text i has the features ``names[j]`` for each j in ``texts[i]``; those of fewer
+    than ``least`` texts are left out.
+    """
+    counts = np.bincount(np.concatenate(texts), minlength=len(names))
+    number = {"bias": 0} | {names[j]: i + 1 for i, j in enumerate(sorted(np.flatnonzero(counts >= least), key=names.__getitem__))}
+    at = np.array([number.get(name, -1) for name in names])
+    rows = [np.append(0, np.sort(at[t][at[t] > 0])) for t in texts]
     good, poor = (
         np.bincount(np.concatenate([r for r, y in zip(rows, labels) if y == label] or [np.zeros(0, np.int64)]), minlength=len(number)) + 1.0
         for label in (1, 0)
@@ -141,8 +146,13 @@ def quality(
 
     sample = training_rows(docs, labels, id_col, text_col, label_col, folds, most_labelled)
     rows = sample.mapInArrow(label_features, "features array<string>, label int").toArrow()
-    known = np.array(rows["label"].to_pylist(), float)
-    model = docs.sparkSession.sparkContext.broadcast(fit(rows["features"].to_pylist(), known) if len(known) else ({}, 0.0))
+    found = {}, 0.0
+    if rows.num_rows:
+        lists = rows["features"].combine_chunks()
+        codes = lists.flatten().dictionary_encode()
+        texts = np.split(codes.indices.to_numpy(), np.cumsum(pc.list_value_length(lists).to_numpy())[:-1])
+        found = fit(codes.dictionary.to_pylist(), texts, rows["label"].to_numpy().astype(float))
+    model = docs.sparkSession.sparkContext.broadcast(found)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (weights, bias), shapes = model.value, _Shapes()

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from crashlens.llm.labelled import held_out, training_rows
 from crashlens.llm.tables import keep_rows, read, utf8
 from crashlens.llm.words import plain_words
+from crashlens.storage import stored
 
 #: Terms of one kind that can stand for each other; the last one is neutral.
 IDENTITY_TERMS = (
@@ -44,20 +45,15 @@ def word_sets(texts: Iterator[bytes]) -> Iterator[set[bytes]]:
         yield words | {w[:STEM] + b"*" for w in words if len(w) > STEM}
 
 
-def _informative(sets: list[set[bytes]], labels: np.ndarray, least: int, z: float) -> list[bytes]:
+def _informative(words: DataFrame, least: int = 5, z: float = 3.0) -> set[bytes]:
     """Words whose rates in toxic and other texts differ by more than ``z`` standard errors."""
-    ones, all_ = Counter(), Counter()
-    for words, label in zip(sets, labels):
-        all_.update(words)
-        if label:
-            ones.update(words)
-    n1, n0 = labels.sum() + 1, len(labels) - labels.sum() + 1
-    chosen = []
-    for word, n in all_.items():
-        a, b = ones[word] + 0.5, n - ones[word] + 0.5
-        if n >= least and abs(np.log(a / n1) - np.log(b / n0)) > z * np.sqrt(1 / a + 1 / b):
-            chosen.append(word)
-    return sorted(chosen)
+    toxic, clean = (F.lit(int(n or 0) + 1) for n in words.agg(F.sum("label"), F.sum(1 - F.col("label"))).first())
+    counts = words.select(F.explode("words").alias("word"), "label").groupBy("word").agg(
+        F.count(F.lit(1)).alias("n"), (F.sum("label") + 0.5).alias("ones")
+    )
+    rest = F.col("n") - F.col("ones") + 1
+    apart = F.abs(F.log(F.col("ones") / toxic) - F.log(rest / clean)) > z * F.sqrt(1 / F.col("ones") + 1 / rest)
+    return {bytes(r.word) for r in counts.where((F.col("n") >= least) & apart).select("word").collect()}
 
 
 def fit(
@@ -69,16 +65,16 @@ def fit(
     rounds: int = 300,
     toxic_weight: float = 2.0,
 ) -> tuple[dict[bytes, float], float]:
-    """Word weights and bias.
+    """Word weights and bias, learnt from the words of each text.
 
     ``fairness`` weighs the squared score change between a text and its
     counterfactuals against the logistic loss; ``toxic_weight`` how much more a
     missed toxic text costs than a clean one rejected.
     """
     kinds = [[t.encode() for t in kind] for kind in terms]
-    vocabulary = sorted({*_informative(sets, labels, 5, 3.0), *(t for kind in kinds for t in kind)})
+    vocabulary = sorted(set().union(*sets, *kinds))
     number = {w: i for i, w in enumerate(vocabulary)}
-    rows = [[number[w] for w in words if w in number] for words in sets]
+    rows = [[number[w] for w in sorted(words)] for words in sets]
     row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     column = np.array([i for r in rows for i in r], np.int64)
     swaps = Counter(
@@ -133,8 +129,16 @@ def learn(
             sets = pa.array([list(words) for words in word_sets(utf8(batch.column(0)))], pa.list_(pa.binary()))
             yield pa.RecordBatch.from_arrays([sets, batch.column(1)], ["words", "label"])
 
-    rows = sample.mapInArrow(features, "words array<binary>, label int").toArrow()
-    sets = [set(words) for words in rows["words"].to_pylist()]
+    words = stored(sample.mapInArrow(features, "words array<binary>, label int"), "labelled-words")
+    known = _informative(words) | {t.encode() for kind in IDENTITY_TERMS for t in kind}
+
+    def telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [[w for w in found if w in known] for found in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(kept, pa.list_(pa.binary())), batch.column(1)], ["words", "label"])
+
+    rows = words.mapInArrow(telling, "words array<binary>, label int").toArrow()
+    sets = [set(found) for found in rows["words"].to_pylist()]
     return fit(sets, np.array(rows["label"].to_pylist(), float)) if sets else ({}, -50.0)
 
 
