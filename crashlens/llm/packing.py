@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -64,6 +65,12 @@ class _Encoder:
             yield self._encode([text])[0] if pieces is None else b"".join(map(self._known.__getitem__, pieces))
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> _Encoder:
+    """One encoder per Python worker, so that later tasks find the words of earlier ones."""
+    return _Encoder(tokenizer_json)
+
+
 def token_pieces(
     docs: DataFrame, id_col: str, text_col: str, tokenizer_file: str, capacity: int, end_id: int
 ) -> DataFrame:
@@ -74,7 +81,7 @@ def token_pieces(
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, part, seen = _Encoder(vocabulary.value), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        encoder, part, seen = _encoder(vocabulary.value), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in slices(batches, 1, 4 << 20):
             rows = []
             for row, ids in enumerate(encoder.encode([t.as_py() or "" for t in batch.column(1)])):
