@@ -17,13 +17,13 @@ within their length by counts per input partition, without sorting the corpus.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,13 +32,14 @@ from tokenizers import Tokenizer
 from crashlens.llm.tables import read, slices
 from crashlens.storage import stored
 
+#: Numbers, letters and white space among the characters of settled texts.
+NUMBER, LETTER, SPACE = "0-9²³¹¼½¾", r"[^\W\d_²³¹¼½¾]", r"\t-\r \x85\xa0"
 #: How byte-level BPE vocabularies cut text before merging.
-PIECES = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
+PIECES = re.compile(
+    rf"'s|'t|'re|'ve|'m|'ll|'d| ?{LETTER}+| ?[{NUMBER}]+| ?(?:[^\w{SPACE}]|_)+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
 #: Texts with characters outside these blocks, whose classes differ between Unicode versions, are encoded whole.
-UNSETTLED = regex.compile("[^\x00-\u024f\u2010-\u2027\u20ac]")
+UNSETTLED = re.compile("[^\x00-\u024f\u2010-\u2027\u20ac]")
 MAX_CACHED_PIECES = 500_000
 
 
@@ -137,12 +138,12 @@ def fit_repeats(histogram: np.ndarray, patterns: np.ndarray, rounds: int = 200)
     return x
 
 
-def plan_sequences(histogram: np.ndarray) -> list[tuple[list[int], int]]:
-    """(lengths, repeats) of sequences that hold every piece; ``histogram[n]`` counts the pieces of length n."""
-    capacity, left = len(histogram) - 1, histogram.astype(np.int64).copy()
-    plan = [([capacity], int(left[capacity]))] if left[capacity] else []
-    left[capacity] = 0
-    patterns = full_patterns(capacity)
+Plan = list[tuple[list[int], int]]
+
+
+def _fitted(left: np.ndarray) -> Plan:
+    """Sequences filled by fitted patterns; takes their pieces out of ``left``."""
+    plan, patterns = [], full_patterns(len(left) - 1)
     patterns = patterns[np.all((left[patterns] > 0) | (patterns == 0), axis=1)]
     if len(patterns):
         whole = np.diff(np.floor(np.cumsum(fit_repeats(left, patterns)) + 1e-6), prepend=0).astype(np.int64)
@@ -153,21 +154,40 @@ def plan_sequences(histogram: np.ndarray) -> list[tuple[list[int], int]]:
                 plan.append((lengths, repeats))
                 for n in lengths:
                     left[n] -= repeats
+    return plan
+
+
+def _best_fit(left: np.ndarray) -> Plan:
+    """Sequences for all pieces in ``left``, each filled with the longest piece that fits, again and again."""
+    plan, capacity = [], len(left) - 1
     while left.any():
-        free, lengths = capacity, []
-        rest = left.copy()
+        free, lengths, rest = capacity, [], left.copy()
         while len(fits := np.flatnonzero(rest[: free + 1])):
-            n = int(fits[-1])
-            lengths.append(n)
-            rest[n] -= 1
-            free -= n
+            lengths.append(int(fits[-1]))
+            rest[lengths[-1]] -= 1
+            free -= lengths[-1]
         used = left - rest
         repeats = int(np.min(left[used > 0] // used[used > 0]))
         plan.append((lengths, repeats))
-        left -= repeats * used
+        left = left - repeats * used
     return plan
 
 
+def plan_sequences(histogram: np.ndarray) -> Plan:
+    """(lengths, repeats) of sequences that hold every piece; ``histogram[n]`` counts the pieces of length n.
+
+    Patterns need many pieces of each length to pay; where plain best fit needs
+    fewer sequences, its plan is taken.
+    """
+    left = histogram.astype(np.int64)
+    full = [([len(left) - 1], int(left[-1]))] if left[-1] else []
+    left[-1] = 0
+    rest = left.copy()
+    fitted = _fitted(rest)
+    plans = [fitted + _best_fit(rest), _best_fit(left)]
+    return full + min(plans, key=lambda plan: sum(repeats for _, repeats in plan))
+
+
 def _places(plan: list[tuple[list[int], int]]) -> np.ndarray:
     """Rows (length, first piece number, sequence of that piece, offset), sorted; later pieces follow one by one."""
     taken: dict[int, int] = {}

@@ -61,8 +61,20 @@ def test_plan_holds_every_piece_and_fills_sequences():
             np.add.at(packed, lengths, repeats)
         assert (packed == histogram).all()
     histogram = rng.integers(0, 60, 513) * (np.arange(513) > 0)
-    tokens = (histogram * np.arange(513)).sum()
-    assert sum(repeats for _, repeats in plan_sequences(histogram)) <= 1.005 * tokens / 512 + 1
+    assert sum(repeats for _, repeats in plan_sequences(histogram)) <= 1.002 * best_fit_decreasing(histogram)
+
+
+def best_fit_decreasing(histogram):
+    """Number of sequences when each piece, longest first, goes where it leaves the least room."""
+    room, made = np.zeros(len(histogram), int), 0
+    for n in range(len(histogram) - 1, 0, -1):
+        for _ in range(histogram[n]):
+            fits = np.flatnonzero(room[n:])
+            at = n + fits[0] if len(fits) else len(histogram) - 1
+            made += not len(fits)
+            room[at] -= bool(len(fits))
+            room[at - n] += 1
+    return made
 
 
 def test_empty_table(spark):
