@@ -286,36 +286,34 @@ def start_units_upsert(
 ) -> StreamingQuery:
     """Merge unit records from arriving feed files, latest arrival winning per unit key.
 
-    Each batch keeps, per unit key, only its latest valid record (with the
-    arrival, file and line that rank it) in ``<out_dir>/corrections``, and
-    writes its defective lines to ``<out_dir>/quarantine``.  Because the winner
-    is a maximum, merging batch winners gives the same table whatever the batch
-    boundaries, and replaying a batch rewrites the same folder.  A defective line
-    that is delivered again is listed again, with its first arrival.
+    Each batch stores its valid records with the arrival, file and line that rank
+    them in ``<out_dir>/corrections``, and its defective lines in
+    ``<out_dir>/quarantine``.  :func:`current_units` counts each line at its first
+    arrival, which only the whole history tells, so batch boundaries, replays and
+    redelivered files never change the table.
     """
     units_lines = feed.where((feedlib.file_kind("file_name") == "units") & (F.col("line_no") > 1))
-    # A line's first arrival stays in the state; delivered again, it comes out with that arrival and changes no winner.
-    checked = checked_lines(feedlib.first_deliveries(units_lines))
     key_ok = F.lit(True)
     for k in TABLE_KEYS["units"]:
         key_ok = key_ok & F.col(k).isNotNull()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = checked_lines(feedlib.first_deliveries(batch)).persist()
         records = batch.where(F.col("status") == "ok").select(
             *feedlib.PROVENANCE, *feedlib.bind_fields(F.col("fields"), "units")
         ).where(key_ok)
-        winners = latest_per_key(records, UNIT_KEY, WINNER_ORDER, [*WINNER_ORDER, *UNIT_COLUMNS])
-        write_batch(winners.select(*CORRECTION_SCHEMA.fieldNames()), f"{out_dir}/corrections", batch_id)
+        write_batch(records.select(*CORRECTION_SCHEMA.fieldNames()), f"{out_dir}/corrections", batch_id)
         bad = batch.where(F.col("status") != "ok").select(*QUARANTINE_SCHEMA.fieldNames())
         write_batch(bad, f"{out_dir}/quarantine", batch_id)
         batch.unpersist()
 
-    return _start(checked, sink, checkpoint_dir, "update", available_now)
+    return _start(units_lines, sink, checkpoint_dir, "append", available_now)
 
 
 def current_units(spark: SparkSession, base_units: DataFrame, out_dir: str) -> DataFrame:
     """The units table with every correction applied so far (all 37 declared columns)."""
     corrections = read_batches(spark, f"{out_dir}/corrections", CORRECTION_SCHEMA)
-    winners = latest_per_key(corrections, UNIT_KEY, WINNER_ORDER, UNIT_COLUMNS)
+    record = F.min(F.struct("arrived_at", *UNIT_COLUMNS)).alias("first")
+    lines = corrections.groupBy("file_name", "line_no").agg(record).select("file_name", "line_no", "first.*")
+    winners = latest_per_key(lines, UNIT_KEY, WINNER_ORDER, UNIT_COLUMNS)
     return upsert(base_units.select(*UNIT_COLUMNS), winners, UNIT_KEY)
