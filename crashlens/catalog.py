@@ -41,6 +41,7 @@ ANALYSES: dict[str, Job] = {
     "alcohol_factor_zips": refined.alcohol_factor_zips_job,
     "insured_severe_no_property_same_unit": refined.insured_severe_no_property_same_unit_job,
     "top_makes_speeding_vehicle_state": refined.top_makes_speeding_vehicle_state_job,
+    "make_death_ratio": refined.make_death_ratio_job,
     "distinct_hit_and_run_units": refined.distinct_hit_and_run_units_job,
     "top_factors_in_fatal_crashes": refined.top_factors_in_fatal_crashes_job,
     # Breakdowns and summaries.

@@ -223,3 +223,27 @@ def distinct_hit_and_run_units_job(spark: SparkSession, data_dir: str) -> DataFr
 def top_factors_in_fatal_crashes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = crash_tables(spark, data_dir)
     return top_factors_in_fatal_crashes(t.units, t.persons)
+
+
+def make_death_ratio(units: DataFrame) -> DataFrame:
+    """Deaths in each vehicle make against those expected from its units' body styles and model years.
+
+    Rows with a NULL or negative death count are left out.  The expectation gives
+    every unit the death rate of all units of its body style and model year.  Units
+    are counted per make and stratum first, so only those counts are joined.
+    Columns: VEH_MAKE_ID, units, deaths, expected, ratio (NULL when nothing is expected).
+    """
+    stratum = ["VEH_BODY_STYL_ID", "VEH_MOD_YEAR"]
+    counts = units.where(F.col("DEATH_CNT") >= 0).groupBy("VEH_MAKE_ID", *stratum).agg(
+        F.count(F.lit(1)).alias("units"), F.sum("DEATH_CNT").alias("deaths")
+    )
+    rates = counts.groupBy(*[F.col(c).alias(f"of_{c}") for c in stratum]).agg((F.sum("deaths") / F.sum("units")).alias("rate"))
+    same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in stratum]
+    makes = counts.join(rates, same).groupBy("VEH_MAKE_ID").agg(
+        F.sum("units").alias("units"), F.sum("deaths").alias("deaths"), F.sum(F.col("units") * F.col("rate")).alias("expected")
+    )
+    return makes.withColumn("ratio", F.when(F.col("expected") > 0, F.col("deaths") / F.col("expected")))
+
+
+def make_death_ratio_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return make_death_ratio(crash_tables(spark, data_dir).units)
