@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.columns import death_time_minutes as parse_death_time
 from crashlens.functions.columns import normalised_charge
+from crashlens.plans.questions import male_deaths_per_crash
+from crashlens.session import new_work_dir
 from crashlens.sources.schemas import PERSON_KEY, UNIT_KEY
-from crashlens.sources.tables import crash_tables, write_keyed_table
+from crashlens.sources.tables import crash_tables, look_up, write_keyed_table, write_ranged_table
 
 # Injury severity labels and the output column each is counted in.
 SEVERITY_COLUMNS = [
@@ -206,3 +208,11 @@ def charge_text_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def death_time_minutes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return death_time_minutes(crash_tables(spark, data_dir).persons)
+
+
+def crash_summary_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summaries of the crashes in which more than two males died, looked up in the stored summary table."""
+    t = crash_tables(spark, data_dir)
+    path = new_work_dir(spark, "crash-summaries")
+    write_ranged_table(crash_summary(t.units, t.persons, t.charges, t.damages), "CRASH_ID", path)
+    return look_up(spark, path, "CRASH_ID", male_deaths_per_crash(t.persons).where(F.col("male_deaths") > 2))

@@ -7,9 +7,11 @@ scan as pushed-down predicates.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashlens.sources.schemas import TABLE_NAMES, TABLE_SCHEMAS
 
@@ -41,11 +43,12 @@ class CrashTables:
 
     spark: SparkSession
     data_dir: str
+    reader: Callable[[SparkSession, str, str], DataFrame] = read_table
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.data_dir, name)
+            self._cache[name] = self.reader(self.spark, self.data_dir, name)
         return self._cache[name]
 
     @property
@@ -81,9 +84,22 @@ def crash_tables(spark: SparkSession, data_dir: str) -> CrashTables:
     return CrashTables(spark, data_dir)
 
 
-def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw feed lines table: file_name, line_no, line, arrived_at."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/feed_lines.parquet")
+def read_csv_extract(spark: SparkSession, extract_dir: str) -> CrashTables:
+    """The crash tables of an extract delivered as text, ``<extract_dir>/<name>.csv`` for each table.
+
+    Quotes inside a quoted field are doubled; spaces around fields are kept.  Columns have
+    their declared types, and a table is only looked for once a query needs it.
+    """
+
+    def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+        return read_csv_table(spark, f"{folder.rstrip('/')}/{name}.csv", name, escape='"')
+
+    return CrashTables(spark, extract_dir, read)
+
+
+def read_feed_lines(spark: SparkSession, data_dir: str, name: str = "feed_lines") -> DataFrame:
+    """A table of raw feed lines: file_name, line_no, line, arrived_at."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").select("file_name", "line_no", "line", "arrived_at")
 
 
 def write_keyed_table(df: DataFrame, key: str, path: str, partitions: int | None = None) -> None:
@@ -96,3 +112,30 @@ def write_keyed_table(df: DataFrame, key: str, path: str, partitions: int | None
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     df.repartitionByRange(n, key).sortWithinPartitions(key).write.parquet(path)
+
+
+def write_ranged_table(df: DataFrame, key: str, path: str, parts: int | None = None) -> None:
+    """Write a table for lookups by ``key``: every part holds one key range, listed beside the rows."""
+    n = parts or df.sparkSession.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(n, key).withColumn("part", F.spark_partition_id())
+    ranged.sortWithinPartitions("part", key).write.partitionBy("part").parquet(f"{path}/rows")
+    rows = df.sparkSession.read.parquet(f"{path}/rows")
+    rows.groupBy("part").agg(F.min(key).alias("low"), F.max(key).alias("high")).write.parquet(f"{path}/ranges")
+
+
+def look_up(spark: SparkSession, path: str, key: str, wanted: DataFrame) -> DataFrame:
+    """Rows of a table written by ``write_ranged_table`` whose key is in ``wanted``.
+
+    Parts whose range holds none of the wanted keys are not read.  The driver
+    sees the ranges only, one per part, never the keys.
+    """
+    ranges = spark.read.parquet(f"{path}/ranges").where("low IS NOT NULL").orderBy("low").collect()
+    ids = wanted.select(key).where(F.col(key).isNotNull())
+    found = []
+    if ranges:
+        place = F.size(F.filter(F.lit([r.low for r in ranges]), lambda low: low <= F.col(key)))
+        high = F.get(F.lit([r.high for r in ranges]), F.col("place") - 1)
+        hit = ids.select(key, place.alias("place")).where((F.col("place") > 0) & (F.col(key) <= high))
+        found = [ranges[r.place - 1].part for r in hit.select("place").distinct().collect()]
+    rows = spark.read.parquet(f"{path}/rows").where(F.col("part").isin(found)).drop("part")
+    return rows.join(ids, key, "left_semi")
