@@ -11,7 +11,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.models import risk
-from crashlens.plans import approximate, breakdowns, feed_jobs, quality, questions, refined, report, steps, vehicles
+from crashlens.plans import (
+    approximate,
+    breakdowns,
+    feed_jobs,
+    quality,
+    questions,
+    refined,
+    report,
+    steps,
+    unit_versions,
+    vehicles,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -49,6 +60,7 @@ ANALYSES: dict[str, Job] = {
     "motorcyclist_helmet_outcomes": breakdowns.motorcyclist_helmet_outcomes_job,
     "injury_rollup_by_body_and_make": breakdowns.injury_rollup_by_body_and_make_job,
     "crash_summary": breakdowns.crash_summary_job,
+    "crash_summary_lookup": breakdowns.crash_summary_lookup_job,
     "driver_licence_profile": breakdowns.driver_licence_profile_job,
     "charge_text_counts": breakdowns.charge_text_counts_job,
     "death_time_minutes": breakdowns.death_time_minutes_job,
@@ -67,6 +79,8 @@ ANALYSES: dict[str, Job] = {
     "csv_typed_scan": feed_jobs.csv_typed_scan_job,
     "feed_line_validation": feed_jobs.feed_line_validation_job,
     "units_feed_upsert": feed_jobs.units_feed_upsert_job,
+    "units_current_version": unit_versions.units_current_version_job,
+    "units_history": unit_versions.units_history_job,
     "persons_feed_upsert": feed_jobs.persons_feed_upsert_job,
     "feed_lateness_by_day": feed_jobs.feed_lateness_by_day_job,
     # Approximate statistics.
