@@ -15,6 +15,7 @@ from crashlens.plans import (
     approximate,
     breakdowns,
     feed_jobs,
+    public_release,
     quality,
     questions,
     refined,
@@ -83,6 +84,8 @@ ANALYSES: dict[str, Job] = {
     "units_history": unit_versions.units_history_job,
     "persons_feed_upsert": feed_jobs.persons_feed_upsert_job,
     "feed_lateness_by_day": feed_jobs.feed_lateness_by_day_job,
+    "weekly_deaths_trend": feed_jobs.weekly_deaths_trend_job,
+    "persons_public_release": public_release.persons_public_release_job,
     # Approximate statistics.
     "approx_distinct_crashes_by_state": approximate.approx_distinct_crashes_by_state_job,
     "approx_make_heavy_hitters": approximate.approx_make_heavy_hitters_job,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.operators.merge import latest_per_key, upsert
@@ -147,6 +147,38 @@ def feed_lateness_by_day(feed: DataFrame, late_after_days: int = 2) -> DataFrame
     )
 
 
+def weekly_deaths_trend(feed: DataFrame, weeks_before: int = 8) -> DataFrame:
+    """Deaths reported by the feed per week, beside the mean of the weeks before.
+
+    Each person counts once, with the record that wins the merge, in the week
+    (from Monday) of the extract date of that record's file.  Weeks without any
+    record are listed with zeros; the first ``weeks_before`` weeks have no baseline.
+    Columns: week, persons, deaths, baseline.
+    """
+    lines = feedlib.first_deliveries(feed.where(feedlib.file_kind("file_name") == "persons"))
+    records = feedlib.applicable_records(lines, "persons")
+    winners = latest_per_key(records, TABLE_KEYS["persons"], WINNER_ORDER, ["file_name", "DEATH_CNT"])
+    counted = (
+        winners.groupBy(F.trunc(feedlib.extract_date("file_name"), "week").alias("since"))
+        .agg(F.count(F.lit(1)).alias("persons"), F.sum(F.greatest("DEATH_CNT", F.lit(0))).alias("deaths"))
+        .where("since is not null")
+    )
+    # From here on there is one row per calendar week, however large the feed.
+    until = F.coalesce(F.date_sub(F.lead("since").over(Window.orderBy("since")), 7), F.col("since"))
+    filled = counted.withColumn("until", until).select(
+        F.explode(F.sequence("since", "until", F.expr("interval 7 days"))).alias("week"), "since", "persons", "deaths"
+    )
+    own = F.col("week") == F.col("since")
+    weeks = filled.select("week", *[F.when(own, F.col(c)).otherwise(0).cast("bigint").alias(c) for c in ("persons", "deaths")])
+    before = Window.orderBy("week").rowsBetween(-weeks_before, -1)
+    baseline = F.when(F.count("deaths").over(before) == weeks_before, F.avg("deaths").over(before))
+    return weeks.select("week", "persons", "deaths", baseline.alias("baseline"))
+
+
+def weekly_deaths_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weekly_deaths_trend(read_feed_lines(spark, data_dir))
+
+
 def csv_typed_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_typed_scan(read_feed_lines(spark, data_dir), "charges")
 

@@ -37,7 +37,7 @@ def file_kind(file_name: Column | str = "file_name") -> Column:
 def extract_date(file_name: Column | str = "file_name") -> Column:
     """The extract date of a feed file: the eight digits after the first '_' as yyyymmdd."""
     c = F.col(file_name) if isinstance(file_name, str) else file_name
-    digits = F.substring(F.substring_index(c, "_", 2), -8, 8)
+    digits = F.regexp_extract(c, "^[^_]*_([0-9]{8})", 1)
     return F.try_to_timestamp(digits, F.lit("yyyyMMdd")).cast("date")
 
 
