@@ -6,8 +6,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from crashlens.llm.contamination import contamination
+from crashlens.llm.contamination import contamination, without_contaminated
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -29,7 +30,8 @@ def plain(text, items):
     return len(words), len(hit), sorted(ids)
 
 
-def test_hits_match_plain_comparison(spark):
+@pytest.mark.parametrize("part_bytes", [8 << 20, 400])
+def test_hits_match_plain_comparison(spark, part_bytes):
     rng = random.Random(1)
     vocabulary = ["the", "Of", "é", "x9", "ab", "a"]
     item = lambda n: " ".join(rng.choice(vocabulary) for _ in range(n))
@@ -38,17 +40,19 @@ def test_hits_match_plain_comparison(spark):
     texts += [f"{item(5)}, {rng.choice([items[i][1] for i in (0, 1, 2, 6, 7)])}; {item(8)}" for _ in range(30)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     benchmark = spark.createDataFrame(items, "item_id int, text string")
-    got = {r.doc_id: r for r in contamination(docs, benchmark).collect()}
+    got = {r.doc_id: r for r in contamination(docs, benchmark, part_bytes=part_bytes).collect()}
     for i, text in enumerate(texts):
         assert (got[i].n_words, got[i].n_hit, got[i].item_ids) == plain(text, items), text
         covered = [w for s in got[i].spans for w in words_of(text[s.start : s.end])]
         assert len(covered) == got[i].n_hit
+    clean = without_contaminated(docs.withColumn("found", F.col("doc_id")), benchmark, part_bytes=part_bytes)
+    assert clean.columns == ["doc_id", "text", "found"]
+    assert {r.found for r in clean.collect()} == {i for i, r in got.items() if not r.n_hit or 20 * r.n_hit < r.n_words}
 
 
-def test_empty_tables_and_size_check(spark):
+def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b")], "doc_id int, text string")
     nothing = docs.select(docs.doc_id.alias("item_id"), "text").limit(0)
     assert [r.n_hit for r in contamination(docs, nothing).collect()] == [0, 0]
     assert contamination(docs.limit(0), nothing).count() == 0
-    with pytest.raises(ValueError):
-        contamination(docs, docs.withColumnRenamed("doc_id", "item_id"), max_benchmark_bytes=2)
+    assert without_contaminated(docs, nothing).count() == 2
