@@ -1,12 +1,13 @@
 """Removing lines and sentences that other documents hold already.
 
-Texts are cut into units at line ends and sentence ends.  A unit's digest is
+The units of a text are its lines and the sentences in them.  A unit's digest is
 that of its words, so case, punctuation and spacing don't matter.  Digests are
 grouped over the whole corpus; the occurrence in the lowest-ranked document (by
-id, then by place) stays and later ones are marked.  Marked units that follow
-each other are removed together when they hold at least ``min_words`` words, so
-that everyday short sentences survive and shared passages go, also where a copy
-breaks its lines elsewhere or changes a word here and there.
+id, then by place) stays and later ones are marked.  A marked line is removed
+whatever its length.  Marked sentences of other lines are removed where they and
+the marked units next to them hold at least ``min_words`` words, so that everyday
+short sentences survive inside a line of its own and shared passages go, also where
+a copy breaks its lines elsewhere or changes a word here and there.
 """
 
 from __future__ import annotations
@@ -25,13 +26,33 @@ from crashlens.llm.tables import read, slices
 from crashlens.llm.words import plain_words
 from crashlens.storage import redealt, stored
 
-UNIT = re.compile(r"[^.!?\n]+[.!?\n]*")
+LINE = re.compile(r"[^\n]+\n*")
+SENTENCE = re.compile(r"[.!?]*[^.!?\n]+[.!?\n]*|[.!?]+\n*")
 
+Sentence = tuple[int, int, list[bytes]]
 
-def unit_digest(unit: str) -> int | None:
-    """Signed 64-bit digest of the unit's words; None when it has none."""
-    words = plain_words(unit.encode())
-    return int.from_bytes(xxhash.xxh64_digest(b" ".join(words)), "big", signed=True) if words else None
+
+def _lines(text: str) -> Iterator[tuple[int, list[Sentence]]]:
+    """The unit number of each line and its sentences (start, end, words), which are numbered on from it."""
+    number = 0
+    for line in LINE.finditer(text):
+        sentences = [(s.start(), s.end(), plain_words(s[0].encode())) for s in SENTENCE.finditer(text, line.start(), line.end())]
+        yield number, sentences
+        number += 1 + len(sentences)
+
+
+def _units(text: str) -> Iterator[tuple[int, int]]:
+    """Number and signed 64-bit digest of every unit with a word; the only sentence of a line counts as the line."""
+    for number, sentences in _lines(text):
+        worded = [(n, words) for n, (_, _, words) in enumerate(sentences, number + 1) if words]
+        if worded:
+            yield number, _digest([word for _, words in worded for word in words])
+        if len(worded) > 1:
+            yield from ((n, _digest(words)) for n, words in worded)
+
+
+def _digest(words: list[bytes]) -> int:
+    return int.from_bytes(xxhash.xxh64_digest(b" ".join(words)), "big", signed=True)
 
 
 def _occurrences(texts: DataFrame) -> DataFrame:
@@ -41,11 +62,10 @@ def _occurrences(texts: DataFrame) -> DataFrame:
         for batch in slices(batches, 2, 8 << 20):
             row, unit, digest = [], [], []
             for i, text in enumerate(batch.column(2)):
-                for n, piece in enumerate(UNIT.findall(text.as_py() or "")):
-                    if (found := unit_digest(piece)) is not None:
-                        row.append(i)
-                        unit.append(n)
-                        digest.append(found)
+                for n, found in _units(text.as_py() or ""):
+                    row.append(i)
+                    unit.append(n)
+                    digest.append(found)
             kept = batch.select([0, 1]).take(pa.array(row, pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [*kept.columns, pa.array(unit, pa.int32()), pa.array(digest, pa.int64())], ["id", "key", "unit", "digest"]
@@ -71,27 +91,33 @@ def _marked(units: DataFrame) -> DataFrame:
 
 
 def _cut(text: str, marked: list[int], min_words: int) -> list[dict[str, int]]:
-    """Character spans of the runs of marked units that hold ``min_words`` words or more."""
-    marked = set(marked)
-    spans, start, end, words = [], None, 0, 0
-    for n, unit in enumerate(UNIT.finditer(text)):
-        count = len(plain_words(unit[0].encode()))
-        if n in marked or (start is not None and not count):
-            start, words = unit.start() if start is None else start, words + count
-        else:
-            if start is not None and words >= min_words:
+    """Character spans of the marked lines, and of the runs of marked units that hold ``min_words`` words or more."""
+    marked, runs = set(marked), [[]]
+    for number, sentences in _lines(text):
+        whole = number in marked
+        for n, (start, end, words) in enumerate(sentences, number + 1):
+            if whole or n in marked or (runs[-1] and not words):
+                runs[-1].append((start, end, len(words), whole))
+            elif runs[-1]:
+                runs.append([])
+    spans: list[dict[str, int]] = []
+    for run in runs:
+        long = sum(words for _, _, words, _ in run) >= min_words
+        for start, end, _, whole in run:
+            if not (long or whole):
+                continue
+            if spans and spans[-1]["end"] == start:
+                spans[-1]["end"] = end
+            else:
                 spans.append({"start": start, "end": end})
-            start, words = None, 0
-        end = unit.end()
-    if start is not None and words >= min_words:
-        spans.append({"start": start, "end": end})
     return spans
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 10) -> DataFrame:
     """``docs`` with repeated units cut from ``text_col`` and a column removed_spans.
 
-    removed_spans holds start and end character of each cut in the original text.
+    removed_spans holds start and end character of each cut in the original text;
+    ``min_words`` bounds the cuts inside lines that are not repeated as a whole.
     Rows and other columns stay as they are; a column
     named removed_spans is replaced.  Null and empty texts have no units.
     Rows equal in id and text are one document and keep or lose the same units.

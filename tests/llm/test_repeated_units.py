@@ -36,3 +36,19 @@ def test_first_occurrence_stays(spark):
     assert texts[None] == ""
     assert "second" not in texts[2].lower() and texts[2].endswith("More own words.")
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_short_repeated_lines_go(spark):
+    footer = "Read on. Next page."
+    rows = [
+        (1, f"One starts here.\n{footer}\nOne ends."),
+        (2, "Two starts here.\n\n...read on, NEXT page\nTwo ends."),
+        (3, f"{footer} Three goes on in the same line."),
+        (4, f"Four.\n{footer}"),
+        (5, "Menu\nFive.\nMenu\n- - -\nFive ends."),
+        (6, "- . Six"),
+    ]
+    got = {r.doc_id: r.text for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {
+        1: rows[0][1], 2: "Two starts here.\n\nTwo ends.", 3: rows[2][1], 4: "Four.\n", 5: "Menu\nFive.\n- - -\nFive ends.", 6: "- . Six",
+    }
