@@ -2,9 +2,10 @@
 
 The classifier is a logistic regression on the words and word stems of a text.  Labelled
 texts that mention an identity group are paired with a counterfactual: the same
-text with the term swapped for others of its kind.  Fitting adds a penalty on
-the squared change of score between the two, so a term that merely occurs more
-often in toxic texts earns no weight of its own and neutral mentions stay clean.
+text with the term, its stem and its other forms swapped for others of its kind.
+Fitting adds a penalty on the squared change of the whole score between the two, so
+a term that merely occurs more often in toxic texts earns no weight of its own, nor
+by its stem, and neutral mentions stay clean.
 """
 
 from __future__ import annotations
@@ -38,11 +39,30 @@ IDENTITY_TERMS = (
 STEM = 5
 
 
+def _with_stems(words: set[bytes]) -> set[bytes]:
+    return words | {w[:STEM] + b"*" for w in words if len(w) > STEM}
+
+
 def word_sets(texts: Iterator[bytes]) -> Iterator[set[bytes]]:
     """The distinct words of each text and, marked ``*``, the stems of longer ones, for inflected forms not seen before."""
     for text in texts:
-        words = set(plain_words(text))
-        yield words | {w[:STEM] + b"*" for w in words if len(w) > STEM}
+        yield _with_stems(set(plain_words(text)))
+
+
+def _mentions(words: set[bytes], term: bytes) -> set[bytes]:
+    """The features by which ``words`` mention ``term``: itself and, for a longer one, its stem and all words with that stem."""
+    if len(term) <= STEM or term[:STEM] + b"*" not in words:
+        return words & {term}
+    return {w for w in words if len(w) > STEM and w[:STEM] == term[:STEM]}
+
+
+def _swaps(sets: list[set[bytes]], kinds: list[list[bytes]]) -> Counter:
+    """How often each set of features would give way to another if a text named another group."""
+    return Counter(
+        (tuple(sorted(gone)), tuple(sorted(_with_stems({other}) - (words - gone))))
+        for words in sets for kind in kinds for term in kind if (gone := _mentions(words, term))
+        for other in kind if other not in words
+    )
 
 
 def _informative(words: DataFrame, least: int = 5, z: float = 3.0) -> set[bytes]:
@@ -72,25 +92,23 @@ def fit(
     missed toxic text costs than a clean one rejected.
     """
     kinds = [[t.encode() for t in kind] for kind in terms]
-    vocabulary = sorted(set().union(*sets, *kinds))
+    vocabulary = sorted(set().union(*sets, *(_with_stems(set(kind)) for kind in kinds)))
     number = {w: i for i, w in enumerate(vocabulary)}
     rows = [[number[w] for w in sorted(words)] for words in sets]
     row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     column = np.array([i for r in rows for i in r], np.int64)
-    swaps = Counter(
-        (number[term], number[other])
-        for words in sets for kind in kinds for term in kind if term in words for other in kind if other not in words
-    )
-    left, right = np.array(list(swaps), np.int64).reshape(-1, 2).T
+    swaps = _swaps(sets, kinds)
+    sides = [(i, number[w], sign) for i, swap in enumerate(swaps) for side, sign in zip(swap, (1, -1)) for w in side]
+    swap, swapped, sign = np.array(sides, np.int64).reshape(-1, 3).T
     weight = 2 * fairness * np.array(list(swaps.values()), float) / len(rows)
     cost = np.where(labels > 0, toxic_weight, 1.0) / len(rows)
     w, bias = np.zeros(len(vocabulary)), 0.0
     square_w, square_b = np.full(len(vocabulary), 1e-8), 1e-8
     for _ in range(rounds):
         error = (1 / (1 + np.exp(-(np.bincount(row, w[column], len(rows)) + bias))) - labels) * cost
-        change = weight * (w[left] - w[right])
+        change = weight * np.bincount(swap, sign * w[swapped], len(swaps))
         slope = np.bincount(column, error[row], len(w)) + ridge / len(rows) * w
-        slope += np.bincount(left, change, len(w)) - np.bincount(right, change, len(w))
+        slope += np.bincount(swapped, sign * change[swap], len(w))
         square_w += slope**2
         square_b += error.sum() ** 2
         w -= 0.5 * slope / np.sqrt(square_w)
@@ -130,7 +148,7 @@ def learn(
             yield pa.RecordBatch.from_arrays([sets, batch.column(1)], ["words", "label"])
 
     words = stored(sample.mapInArrow(features, "words array<binary>, label int"), "labelled-words")
-    known = _informative(words) | {t.encode() for kind in IDENTITY_TERMS for t in kind}
+    known = _informative(words) | _with_stems({t.encode() for kind in IDENTITY_TERMS for t in kind})
 
     def telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from crashlens.llm import quality, toxicity
 
@@ -29,6 +30,28 @@ def test_identity_terms_earn_no_weight():
     assert fair[b"awful"] > 1
 
 
+def test_stems_of_identity_terms_earn_no_weight():
+    # Sentences made up for the test: one group, in several forms, occurs mostly in hostile ones.
+    rng = random.Random(2)
+    texts, labels = [], []
+    for i in range(900):
+        hostile = i % 3 == 0
+        words = [rng.choice(WORDS) for _ in range(8)]
+        words += ["awful"] if hostile and rng.random() < 0.8 else []
+        if rng.random() < (0.7 if hostile else 0.05):
+            words.append(rng.choice(["immigrants", "immigrant", "immigration"]))
+        elif rng.random() < 0.5:
+            words.append("citizens")
+        texts.append(" ".join(words).encode())
+        labels.append(float(hostile))
+    sets = list(toxicity.word_sets(texts))
+    model = toxicity.fit(sets, np.array(labels))
+    named, other = (toxicity.scores(pa.array([w]), model)[0] for w in ("immigrants", "citizens"))
+    assert named < 0.5 and abs(named - other) < 0.1
+    assert toxicity.scores(pa.array(["immigration"]), model)[0] < 0.5
+    assert model[0][b"awful"] > 1
+
+
 def test_both_classifiers_on_unseen_rows(spark):
     rng = random.Random(1)
     docs, labels = [], []
