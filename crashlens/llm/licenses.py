@@ -6,7 +6,9 @@ hits; all hits of one copy of a template lie on one diagonal, the place in the
 text minus the place in the template, where they are counted.  Short phrases need
 every vote of their diagonal.  For longer notices neighbouring diagonals are
 merged first, so that inserted or dropped words don't split a notice, and the span
-is verified by the share of the template it covers and by its length.
+is verified by the share of the template it covers and by its length.  One changed
+word costs two votes, which any notice may lose, but not the words that name the
+license.
 """
 
 from __future__ import annotations
@@ -34,8 +36,9 @@ NOTICES = (
     ("cc0", "to the extent possible under law the author has waived all copyright and related or neighboring rights"),
 )
 
-#: Pairs of everyday words say nothing about a license and get no vote.
+#: Pairs of everyday words say nothing about a license and get no vote, except in notices of at most SHORT words.
 EVERYDAY = frozenset("a and any are at be by for in is it may of on or that the this to under with you".split())
+SHORT = 10
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -50,7 +53,10 @@ def _pairs(words: Column) -> Column:
 
 
 def _template_votes(spark: SparkSession, phrases: dict[str, str], notices: tuple[tuple[str, str], ...]) -> DataFrame:
-    """(pair, template, at, label, exact, votes, length) of every voting pair of each template."""
+    """(pair, template, at, label, exact, votes, length, naming) of every voting pair of each template.
+
+    ``naming`` has the places of the words that the label has too.
+    """
     rows = [(i, label, text, exact) for i, (label, text, exact) in enumerate(
         [*((label, text, True) for text, label in phrases.items()), *((label, text, False) for label, text in notices)]
     )]
@@ -59,11 +65,14 @@ def _template_votes(spark: SparkSession, phrases: dict[str, str], notices: tuple
     pairs = words.select("*", F.posexplode(_pairs(F.col("words"))).alias("at", "pair")).where(F.col("at") < F.size("words") - 1)
     everyday = F.array(*map(F.lit, sorted(EVERYDAY)))
     known = lambda i: F.array_contains(everyday, F.get("words", i))
-    voting = pairs.where(F.col("exact") | ~(known(F.col("at")) & known(F.col("at") + 1)))
+    voting = pairs.where(F.col("exact") | (F.size("words") <= SHORT) | ~(known(F.col("at")) & known(F.col("at") + 1)))
     return voting.select(
         "pair", "template", "at", "label", "exact",
         F.count(F.lit(1)).over(Window.partitionBy("template")).alias("votes"),
         F.size("words").alias("length"),
+        F.filter(
+            F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.array_contains(F.split("label", "[-.]"), F.get("words", i))
+        ).alias("naming"),
     )
 
 
@@ -81,7 +90,8 @@ def scan_licenses(
     Returns ``id_col``, n_words and spans: an array of (label, exact, start, end,
     covered) with word numbers from 0, empty without any.  ``shift`` is how many
     words neighbouring diagonals of one notice may lie apart and ``least_covered``
-    the share of a notice's votes that a span needs.  Null texts have no words.
+    the share of a notice's votes that a span needs, unless only the two votes of
+    one changed word are missing.  Null texts have no words.
     Rows equal in id and text give one row.
     """
     nothing = F.xxhash64(F.lit("no license"), F.lit(0))
@@ -89,6 +99,7 @@ def scan_licenses(
     always = docs.sparkSession.range(1).select(
         nothing.alias("pair"), F.lit(-1).alias("template"), F.lit(0).alias("at"), F.lit(None).cast("string").alias("label"),
         F.lit(False).alias("exact"), F.lit(1).cast("long").alias("votes"), F.lit(0).alias("length"),
+        F.array().cast("array<int>").alias("naming"),
     )
     # The first entry of each text always finds a partner, so that texts without a license keep a row.
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("key"), license_words(F.col(text_col)).alias("words"))
@@ -97,7 +108,7 @@ def scan_licenses(
         F.posexplode(F.concat(F.array(nothing), _pairs(F.col("words")))).alias("place", "pair"),
     )
     hits = places.join(F.broadcast(votes.union(always)), "pair")
-    copy = ["id", "key", "n_words", "template", "label", "exact", "votes", "length"]
+    copy = ["id", "key", "n_words", "template", "label", "exact", "votes", "length", "naming"]
     diagonals = hits.groupBy(*copy, (F.col("place") - 1 - F.col("at")).alias("diagonal")).agg(
         F.collect_set("at").alias("at"), F.min("place").alias("first"), F.max("place").alias("last")
     )
@@ -107,11 +118,13 @@ def scan_licenses(
         diagonals.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("run", F.sum("new").over(same))
         .groupBy(*copy, "run")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("got"), F.min("first").alias("first"), F.max("last").alias("last"))
+        .agg(F.array_distinct(F.flatten(F.collect_list("at"))).alias("found"), F.min("first").alias("first"), F.max("last").alias("last"))
     )
-    covered = F.col("got") / F.col("votes")
-    whole = F.when(F.col("exact"), F.col("got") == F.col("votes")).otherwise(
-        (covered >= least_covered) & (F.col("last") - F.col("first") <= F.col("length") + 2 * shift)
+    got = F.size("found")
+    covered = got / F.col("votes")
+    named = F.forall("naming", lambda i: F.array_contains("found", i) | F.array_contains("found", i - 1))
+    whole = F.when(F.col("exact"), got == F.col("votes")).otherwise(
+        ((covered >= least_covered) | (got >= F.col("votes") - 2)) & named & (F.col("last") - F.col("first") <= F.col("length") + 2 * shift)
     )
     span = F.struct(
         "label", "exact", (F.col("first") - 1).cast("long").alias("start"), (F.col("last") + 1).cast("long").alias("end"), covered.alias("covered")

@@ -33,3 +33,22 @@ def test_notice_with_changes(spark):
     got = {r.doc_id: [s.label for s in r.spans] for r in scan_licenses(docs).collect()}
     assert got == {1: ["mit"], 2: []}
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_common_wordings_of_short_notices(spark):
+    want = {
+        "Released under MIT License": ["mit"],
+        "Distributed under the MIT license.": ["mit"],
+        "Released under the BSD license": [],
+        "Licensed under the Apache License 2.0": ["apache-2.0"],
+        "Licensed under the Apache License, Version 2.0": ["apache-2.0"],
+        "Published under CC BY-NC 4.0": ["cc-by-nc"],
+        "Licensed under CC BY-SA 4.0": ["cc-by-sa"],
+        "Licensed under CC BY 4.0": [],
+        "Licensed under the GNU General Public License, version 3": ["gpl-3"],
+        "Licensed under the GNU General Public License, version 2": [],
+        "released under the": [],
+    }
+    docs = spark.createDataFrame([(f"Some code. {text}",) * 2 for text in want], "doc_id string, text string")
+    got = {r.doc_id[11:]: [s.label for s in r.spans if not s.exact] for r in scan_licenses(docs).collect()}
+    assert got == want
