@@ -5,6 +5,11 @@ smallest hash.  Consecutive starts with the same anchor form one stretch of text
 and equal strings lie in stretches with equal anchors, so stretches are grouped by
 anchor over the whole corpus and those whose anchor occurs once are settled.
 
+A short notice in many documents gives its anchor to as many different stretches.
+Where these are too large for one task, they are cut into narrower ones: starts at
+about the same distance before the anchor, named by the bytes that all strings
+from there have in common.  Equal strings still meet, and different ones part.
+
 Each group of stretches gets a Burrows-Wheeler transform.  Its letters are eighths
 of the sought length, named by a 64-bit hash and starting at every byte.  Common prefixes of neighbouring suffixes are derived from it breadth
 first: the suffixes that differ in their first letter come first, and each step
@@ -154,6 +159,68 @@ def _all_stretches(texts: DataFrame, min_bytes: int) -> DataFrame:
     return texts.mapInArrow(scan, f"id {kind}, key long, start long, size long, anchor long, content long")
 
 
+def narrower(stretch: bytes, anchor: int, min_bytes: int, width: int) -> Iterator[tuple[int, int, int]]:
+    """(start, end, new anchor hash) of the parts of ``stretch`` whose starts lie in the same ``width`` distances before its anchor."""
+    hashes = _hashes(np.frombuffer(stretch[:min_bytes], np.uint8), ANCHOR) >> PLACE_BITS
+    place, start = len(hashes) - 1 - int(np.argmin(hashes[::-1])), 0
+    while start + min_bytes <= len(stretch):
+        distance = (place - start) // width * width
+        common = stretch[place - distance : place - distance - width + 1 + min_bytes]
+        last = min(place - distance, len(stretch) - min_bytes)
+        yield start, last + min_bytes, xxhash.xxh3_64_intdigest(common, (anchor + distance) % (1 << 64)) - (1 << 63)
+        start = last + 1
+
+
+def _all_narrower(texts: DataFrame, wide: DataFrame, min_bytes: int, width: int) -> DataFrame:
+    """The stretches of ``wide`` cut into narrower ones, with the same columns."""
+    names = ["id", "key", "start", "size", "anchor", "content"]
+    wanted = wide.groupBy(F.col("id").alias("of_id"), F.col("key").alias("of_key")).agg(
+        F.collect_set(F.struct("start", "size", "anchor")).alias("wanted")
+    )
+    found = texts.join(wanted, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("key") == F.col("of_key"))).select("id", "key", "text", "wanted")
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 2, 8 << 20):
+            rows = []
+            for row, (text, wanted) in enumerate(zip(utf8(batch.column(2)), batch.column(3).to_pylist())):
+                for w in wanted:
+                    stretch = text[w["start"] : w["start"] + w["size"]]
+                    rows += [
+                        (row, w["start"] + start, end - start, anchor, xxhash.xxh3_64_intdigest(stretch[start:end]) - (1 << 63))
+                        for start, end, anchor in narrower(stretch, w["anchor"], min_bytes, width)
+                    ]
+            columns = np.array(rows, np.int64).reshape(-1, 5).T
+            owner = batch.select([0, 1]).take(pa.array(columns[0]))
+            yield pa.RecordBatch.from_arrays([*owner.columns, *map(pa.array, columns[1:])], names)
+
+    return found.mapInArrow(scan, wide.select(names).schema)
+
+
+def _shared_anchors(every: DataFrame) -> DataFrame:
+    """(anchor, content, n, id, key, start, size): each distinct stretch whose anchor occurs again, where it lies first, and its number."""
+    distinct = every.groupBy("anchor", "content").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "key", "start", "size")).alias("at")
+    )
+    distinct = stored(distinct.select("anchor", "content", "n", "at.*"), "stretches")
+    repeated = redealt(distinct.groupBy("anchor").agg(F.sum("n").alias("all")).where("all > 1"), "anchor").select("anchor")
+    return stored(distinct.join(repeated, "anchor", "left_semi"), "stretches")
+
+
+def grouped_stretches(texts: DataFrame, min_bytes: int, group_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """All stretches, and the distinct ones to compare: under each anchor about ``group_bytes`` at most, or a single one."""
+    every = stored(_all_stretches(texts, min_bytes), "stretches")
+    chosen = _shared_anchors(every)
+    for width in (max(2, min_bytes // 20), 1):
+        large = chosen.groupBy("anchor").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("different"))
+        large = stored(large.where((F.col("bytes") > group_bytes) & (F.col("different") > 1)).select("anchor"), "large-anchors")
+        if large.isEmpty():
+            break
+        finer = stored(_all_narrower(texts, every.join(large, "anchor", "left_semi"), min_bytes, width), "stretches")
+        every = every.join(large, "anchor", "left_anti").unionByName(finer)
+        chosen = chosen.join(large, "anchor", "left_anti").unionByName(_shared_anchors(finer))
+    return every, chosen
+
+
 def _cut_out(texts: DataFrame, chosen: DataFrame) -> DataFrame:
     """(anchor, content, n, bytes) of the ``chosen`` stretches, cut from their texts."""
     wanted = chosen.groupBy("of_id", "of_key").agg(F.collect_list(F.struct("start", "size", "anchor", "content", "n")).alias("wanted"))
@@ -178,13 +245,7 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, min_bytes: int,
     ``of_key`` is the text's xxhash64.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("key"), F.col(text_col).cast("string").alias("text"))
-    every = stored(_all_stretches(texts, min_bytes), "stretches")
-    distinct = every.groupBy("anchor", "content").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "key", "start", "size")).alias("at")
-    )
-    distinct = stored(distinct.select("anchor", "content", "n", "at.*"), "stretches")
-    repeated = redealt(distinct.groupBy("anchor").agg(F.sum("n").alias("all")).where("all > 1"), "anchor").select("anchor")
-    chosen = stored(distinct.join(repeated, "anchor", "left_semi"), "stretches")
+    every, chosen = grouped_stretches(texts, min_bytes, group_bytes)
     groups = 1 + (chosen.agg(F.sum("size")).first()[0] or 0) // group_bytes
 
     def expand(key: tuple, table: pa.Table) -> pa.Table:
