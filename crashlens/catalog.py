@@ -15,6 +15,7 @@ from crashlens.plans import (
     approximate,
     breakdowns,
     feed_jobs,
+    matching,
     public_release,
     quality,
     questions,
@@ -75,6 +76,8 @@ ANALYSES: dict[str, Job] = {
     "category_value_profile": quality.category_value_profile_job,
     "vin_validation": quality.vin_validation_job,
     "repeat_vehicles": quality.repeat_vehicles_job,
+    "mistyped_vins": matching.mistyped_vins_job,
+    "crashes_entered_twice": matching.crashes_entered_twice_job,
     "vin_linked_crash_components": vehicles.vin_linked_crash_components_job,
     # Feed lines.
     "csv_typed_scan": feed_jobs.csv_typed_scan_job,
@@ -82,6 +85,7 @@ ANALYSES: dict[str, Job] = {
     "units_feed_upsert": feed_jobs.units_feed_upsert_job,
     "units_current_version": unit_versions.units_current_version_job,
     "units_history": unit_versions.units_history_job,
+    "unit_as_of_person_arrival": unit_versions.unit_as_of_person_arrival_job,
     "persons_feed_upsert": feed_jobs.persons_feed_upsert_job,
     "feed_lateness_by_day": feed_jobs.feed_lateness_by_day_job,
     "weekly_deaths_trend": feed_jobs.weekly_deaths_trend_job,

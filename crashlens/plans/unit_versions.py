@@ -7,11 +7,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crashlens.operators.as_of import as_of_join
 from crashlens.operators.merge import latest_per_key
 from crashlens.plans.feed_jobs import apply_feed, rewrite_table
 from crashlens.session import new_work_dir
-from crashlens.sources.feed import applicable_records, file_kind, first_deliveries
-from crashlens.sources.schemas import UNIT_KEY, UNITS
+from crashlens.sources.feed import PROVENANCE, applicable_records, file_kind, first_deliveries
+from crashlens.sources.schemas import PERSON_KEY, UNIT_KEY, UNITS
 from crashlens.sources.tables import crash_tables, read_feed_lines
 from crashlens.storage import redealt, stored
 
@@ -43,6 +44,12 @@ def apply_feed_by_year(spark: SparkSession, units: DataFrame, feed: DataFrame, t
     return current
 
 
+def _recorded_versions(feed: DataFrame) -> DataFrame:
+    """Valid unit records of the feed, one per unit and time of arrival."""
+    records = applicable_records(_unit_lines(feed), "units")
+    return latest_per_key(records, [*UNIT_KEY, "arrived_at"], ["file_name", "line_no"], [*COLUMNS, "arrived_at"])
+
+
 def units_history(units: DataFrame, feed: DataFrame) -> DataFrame:
     """Every version of each unit record, with the time it began (valid_from) and ended (valid_to).
 
@@ -52,8 +59,7 @@ def units_history(units: DataFrame, feed: DataFrame) -> DataFrame:
     next one of its unit begins; NULL marks the versions that still hold, and rows
     without a whole key never end.
     """
-    records = applicable_records(_unit_lines(feed), "units")
-    versions = latest_per_key(records, [*UNIT_KEY, "arrived_at"], ["file_name", "line_no"], [*COLUMNS, "arrived_at"])
+    versions = _recorded_versions(feed)
     # One row per unit and time of delivery is left, so a window over a unit stays small.
     following = F.lead("arrived_at").over(Window.partitionBy(*UNIT_KEY).orderBy("arrived_at"))
     later = versions.select(*COLUMNS, F.col("arrived_at").alias("valid_from"), following.alias("valid_to"))
@@ -65,6 +71,30 @@ def units_history(units: DataFrame, feed: DataFrame) -> DataFrame:
     return first.union(units.where(~whole).select(*COLUMNS, began, never)).union(later)
 
 
+SEEN_COLUMNS = ["VEH_MAKE_ID", "VEH_BODY_STYL_ID", "VEH_COLOR_ID", "DEATH_CNT"]
+
+
+def unit_as_of_person_arrival(units: DataFrame, feed: DataFrame) -> DataFrame:
+    """Each person record of the feed beside its unit as the units table stood when the record arrived.
+
+    Unit records count from the moment they arrived.  Before the first one of a unit its
+    rows in ``units`` hold, so repeated rows there repeat the person record.  Person
+    records that were corrected later are listed too; one whose unit was not known
+    yet has NULL in the unit columns.
+    Columns: file_name, line_no, arrived_at, CRASH_ID, UNIT_NBR, PRSN_NBR, then the
+    unit's make, body style, colour and deaths, and valid_from (NULL for rows of ``units``).
+    """
+    person_lines = first_deliveries(feed.where(file_kind("file_name") == "persons"))
+    records = applicable_records(person_lines, "persons").select(*PROVENANCE, *PERSON_KEY)
+    versions = _recorded_versions(feed).select(*UNIT_KEY, *SEEN_COLUMNS, F.col("arrived_at").alias("valid_from"))
+    found = stored(as_of_join(records, versions, UNIT_KEY, "arrived_at", "valid_from"), "persons-as-of")
+    shown = [*SEEN_COLUMNS, "valid_from"]
+    corrected = found.where("version is not null").select(*records.columns, *[f"version.{c}" for c in shown])
+    given = units.select(*UNIT_KEY, *SEEN_COLUMNS, F.lit(None).cast("timestamp").alias("valid_from"))
+    first = found.where("version is null").drop("version").join(given, UNIT_KEY, "left")
+    return corrected.union(first.select(*records.columns, *shown))
+
+
 def _whole_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed_lines(spark, data_dir).unionByName(read_feed_lines(spark, data_dir, "correction_lines"))
 
@@ -79,3 +109,7 @@ def units_current_version_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def units_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of all units, written as a table and read back."""
     return stored(units_history(crash_tables(spark, data_dir).units, _whole_feed(spark, data_dir)), "units-history")
+
+
+def unit_as_of_person_arrival_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unit_as_of_person_arrival(crash_tables(spark, data_dir).units, _whole_feed(spark, data_dir))
