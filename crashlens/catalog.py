@@ -22,6 +22,7 @@ from crashlens.plans import (
     refined,
     report,
     steps,
+    summary_refresh,
     unit_versions,
     vehicles,
 )
@@ -86,6 +87,8 @@ ANALYSES: dict[str, Job] = {
     "units_current_version": unit_versions.units_current_version_job,
     "units_history": unit_versions.units_history_job,
     "unit_as_of_person_arrival": unit_versions.unit_as_of_person_arrival_job,
+    "answers_after_feed": summary_refresh.answers_after_feed_job,
+    "crash_summary_refresh": summary_refresh.crash_summary_refresh_job,
     "persons_feed_upsert": feed_jobs.persons_feed_upsert_job,
     "feed_lateness_by_day": feed_jobs.feed_lateness_by_day_job,
     "weekly_deaths_trend": feed_jobs.weekly_deaths_trend_job,

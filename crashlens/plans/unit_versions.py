@@ -24,7 +24,7 @@ def _unit_lines(feed: DataFrame) -> DataFrame:
     return first_deliveries(feed.where(file_kind("file_name") == "units"))
 
 
-def _utc_year(at: Column) -> Column:
+def utc_year(at: Column) -> Column:
     """The UTC calendar year, whatever the session's time zone."""
     return F.year(F.date_from_unix_date(F.floor(F.unix_seconds(at) / 86400).cast("int")))
 
@@ -38,7 +38,7 @@ def apply_feed_by_year(spark: SparkSession, units: DataFrame, feed: DataFrame, t
     back.
     """
     current = rewrite_table(spark, units.select(*COLUMNS), table_dir)
-    lines = stored(_unit_lines(feed).withColumn("year", _utc_year(F.col("arrived_at"))), "unit-lines")
+    lines = stored(_unit_lines(feed).withColumn("year", utc_year(F.col("arrived_at"))), "unit-lines")
     for row in lines.select("year").distinct().orderBy("year").collect():
         current = apply_feed(spark, "units", table_dir, lines.where(F.col("year") == row.year).drop("year"), quarantine_dir)
     return current
@@ -95,7 +95,8 @@ def unit_as_of_person_arrival(units: DataFrame, feed: DataFrame) -> DataFrame:
     return corrected.union(first.select(*records.columns, *shown))
 
 
-def _whole_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def whole_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All feed lines of an extract, corrections of units included."""
     return read_feed_lines(spark, data_dir).unionByName(read_feed_lines(spark, data_dir, "correction_lines"))
 
 
@@ -103,13 +104,13 @@ def units_current_version_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units table after all years of the feed, read back from its last stored version."""
     work = new_work_dir(spark, "units-by-year")
     units = crash_tables(spark, data_dir).units
-    return apply_feed_by_year(spark, units, _whole_feed(spark, data_dir), f"{work}/units", f"{work}/quarantine")
+    return apply_feed_by_year(spark, units, whole_feed(spark, data_dir), f"{work}/units", f"{work}/quarantine")
 
 
 def units_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of all units, written as a table and read back."""
-    return stored(units_history(crash_tables(spark, data_dir).units, _whole_feed(spark, data_dir)), "units-history")
+    return stored(units_history(crash_tables(spark, data_dir).units, whole_feed(spark, data_dir)), "units-history")
 
 
 def unit_as_of_person_arrival_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unit_as_of_person_arrival(crash_tables(spark, data_dir).units, _whole_feed(spark, data_dir))
+    return unit_as_of_person_arrival(crash_tables(spark, data_dir).units, whole_feed(spark, data_dir))

@@ -149,15 +149,19 @@ def typed_lines(feed: DataFrame, kind: str) -> DataFrame:
     return lines.select(*PROVENANCE, *bind_fields(F.col("fields"), kind))
 
 
-def applicable_records(feed: DataFrame, kind: str) -> DataFrame:
-    """Valid records of one kind whose key has no NULL part, with provenance."""
+def valid_records(feed: DataFrame, kind: str) -> DataFrame:
+    """Valid records of one kind, with provenance."""
     lines = data_lines(feed, [kind])
     ok = lines.where(line_status(F.col("table_name"), F.col("fields"), F.col("line")) == "ok")
-    typed = ok.select(*PROVENANCE, *bind_fields(F.col("fields"), kind))
+    return ok.select(*PROVENANCE, *bind_fields(F.col("fields"), kind))
+
+
+def applicable_records(feed: DataFrame, kind: str) -> DataFrame:
+    """Valid records of one kind whose key has no NULL part, with provenance."""
     cond = F.lit(True)
     for k in TABLE_KEYS[kind]:
         cond = cond & F.col(k).isNotNull()
-    return typed.where(cond)
+    return valid_records(feed, kind).where(cond)
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def test_small_feed(spark):
 @pytest.mark.parametrize("extract", ["sf0.001", "odd"])
 def test_equals_range_join_with_history(spark, extract):
     d = sf_dir(extract)
-    units, feed = crash_tables(spark, d).units, unit_versions._whole_feed(spark, d)
+    units, feed = crash_tables(spark, d).units, unit_versions.whole_feed(spark, d)
     history = unit_versions.units_history(units, feed)
     persons = feedlib.applicable_records(feedlib.first_deliveries(feed.where("file_name like 'persons%'")), "persons").alias("p")
     held = (F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("p.arrived_at"))) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("p.arrived_at")))
