@@ -21,16 +21,16 @@ that a third of all documents share is one stretch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.tables import read, slices, utf8
-from crashlens.storage import redealt, stored
+from crashlens.storage import StoredTable, redealt, stored
 
 #: Letters in a string of the sought length.
 LETTERS = 8
@@ -171,59 +171,43 @@ def narrower(stretch: bytes, anchor: int, min_bytes: int, width: int) -> Iterato
         start = last + 1
 
 
-def _all_narrower(texts: DataFrame, wide: DataFrame, min_bytes: int, width: int) -> DataFrame:
-    """The stretches of ``wide`` cut into narrower ones, with the same columns."""
-    names = ["id", "key", "start", "size", "anchor", "content"]
-    wanted = wide.groupBy(F.col("id").alias("of_id"), F.col("key").alias("of_key")).agg(
-        F.collect_set(F.struct("start", "size", "anchor")).alias("wanted")
-    )
-    found = texts.join(wanted, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("key") == F.col("of_key"))).select("id", "key", "text", "wanted")
+def _all_narrower(pieces: DataFrame, min_bytes: int, width: int) -> DataFrame:
+    """The stretches in ``pieces`` (id, key, text, n) cut into narrower ones: id, key, start, size, anchor, content, n."""
+    names = ["id", "key", "n", "start", "size", "anchor", "content"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2, 8 << 20):
-            rows = []
-            for row, (text, wanted) in enumerate(zip(utf8(batch.column(2)), batch.column(3).to_pylist())):
-                for w in wanted:
-                    stretch = text[w["start"] : w["start"] + w["size"]]
-                    rows += [
-                        (row, w["start"] + start, end - start, anchor, xxhash.xxh3_64_intdigest(stretch[start:end]) - (1 << 63))
-                        for start, end, anchor in narrower(stretch, w["anchor"], min_bytes, width)
-                    ]
+            rows = [
+                (row, start, end - start, anchor, xxhash.xxh3_64_intdigest(stretch[start:end]) - (1 << 63))
+                for row, (of, stretch) in enumerate(zip(batch.column(0).to_pylist(), utf8(batch.column(2))))
+                for start, end, anchor in narrower(stretch, of, min_bytes, width)
+            ]
             columns = np.array(rows, np.int64).reshape(-1, 5).T
-            owner = batch.select([0, 1]).take(pa.array(columns[0]))
+            owner = batch.select([0, 1, 3]).take(pa.array(columns[0]))
             yield pa.RecordBatch.from_arrays([*owner.columns, *map(pa.array, columns[1:])], names)
 
-    return found.mapInArrow(scan, wide.select(names).schema)
+    return pieces.select("id", "key", "text", "n").mapInArrow(scan, ", ".join(f"{name} long" for name in names))
 
 
 def _shared_anchors(every: DataFrame) -> DataFrame:
     """(anchor, content, n, id, key, start, size): each distinct stretch whose anchor occurs again, where it lies first, and its number."""
-    distinct = every.groupBy("anchor", "content").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "key", "start", "size")).alias("at")
+    distinct = StoredTable(
+        every.groupBy("anchor", "content")
+        .agg(F.sum("n").alias("n"), F.min(F.struct("id", "key", "start", "size")).alias("at"))
+        .select("anchor", "content", "n", "at.*"),
+        "stretches",
     )
-    distinct = stored(distinct.select("anchor", "content", "n", "at.*"), "stretches")
-    repeated = redealt(distinct.groupBy("anchor").agg(F.sum("n").alias("all")).where("all > 1"), "anchor").select("anchor")
-    return stored(distinct.join(repeated, "anchor", "left_semi"), "stretches")
-
-
-def grouped_stretches(texts: DataFrame, min_bytes: int, group_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """All stretches, and the distinct ones to compare: under each anchor about ``group_bytes`` at most, or a single one."""
-    every = stored(_all_stretches(texts, min_bytes), "stretches")
-    chosen = _shared_anchors(every)
-    for width in (max(2, min_bytes // 20), 1):
-        large = chosen.groupBy("anchor").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("different"))
-        large = stored(large.where((F.col("bytes") > group_bytes) & (F.col("different") > 1)).select("anchor"), "large-anchors")
-        if large.isEmpty():
-            break
-        finer = stored(_all_narrower(texts, every.join(large, "anchor", "left_semi"), min_bytes, width), "stretches")
-        every = every.join(large, "anchor", "left_anti").unionByName(finer)
-        chosen = chosen.join(large, "anchor", "left_anti").unionByName(_shared_anchors(finer))
-    return every, chosen
+    repeated = redealt(distinct.df.groupBy("anchor").agg(F.sum("n").alias("all")).where("all > 1"), "anchor").select("anchor")
+    shared = stored(distinct.df.join(repeated, "anchor", "left_semi"), "stretches")
+    distinct.drop()
+    return shared
 
 
 def _cut_out(texts: DataFrame, chosen: DataFrame) -> DataFrame:
-    """(anchor, content, n, bytes) of the ``chosen`` stretches, cut from their texts."""
-    wanted = chosen.groupBy("of_id", "of_key").agg(F.collect_list(F.struct("start", "size", "anchor", "content", "n")).alias("wanted"))
+    """(anchor, content, n, bytes) of the ``chosen`` stretches, cut from their texts (id, key, text)."""
+    wanted = chosen.groupBy(F.col("id").alias("of_id"), F.col("key").alias("of_key")).agg(
+        F.collect_list(F.struct("start", "size", "anchor", "content", "n")).alias("wanted")
+    )
     found = texts.join(wanted, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("key") == F.col("of_key"))).select("text", "wanted")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,14 +223,8 @@ def _cut_out(texts: DataFrame, chosen: DataFrame) -> DataFrame:
     return found.mapInArrow(cut, "anchor long, content long, n long, bytes binary")
 
 
-def repeated_spans(docs: DataFrame, id_col: str, text_col: str, min_bytes: int, group_bytes: int = 2 << 20) -> DataFrame:
-    """(of_id, of_key, runs): the byte runs to remove from each text that has any.
-
-    ``of_key`` is the text's xxhash64.
-    """
-    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("key"), F.col(text_col).cast("string").alias("text"))
-    every, chosen = grouped_stretches(texts, min_bytes, group_bytes)
-    groups = 1 + (chosen.agg(F.sum("size")).first()[0] or 0) // group_bytes
+def _expand(pieces: DataFrame, groups: int, min_bytes: int) -> DataFrame:
+    """(anchor, content, runs) of the stretches in ``pieces`` that share strings; stretches of one anchor are compared in one task."""
 
     def expand(key: tuple, table: pa.Table) -> pa.Table:
         strings = table["bytes"].to_pylist()
@@ -257,16 +235,51 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, min_bytes: int,
         ]
         return table.select(["anchor", "content"]).append_column("runs", pa.array(runs, ARROW_RUNS)).filter(pa.array([bool(r) for r in runs], pa.bool_()))
 
-    pieces = _cut_out(texts, chosen.withColumnsRenamed({"id": "of_id", "key": "of_key"}))
-    shared = stored(
-        pieces.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("group")).applyInArrow(expand, f"anchor long, content long, runs {RUNS}"),
-        "shared-strings",
-    )
-    moved = F.transform("runs", lambda r: F.struct((r["start"] + F.col("start")).alias("start"), (r["end"] + F.col("start")).alias("end")))
+    group = F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("group")
+    return stored(pieces.groupBy(group).applyInArrow(expand, f"anchor long, content long, runs {RUNS}"), "shared-strings")
+
+
+def _moved() -> Column:
+    """The column ``runs`` counted from where the stretch's own text begins."""
+    return F.transform("runs", lambda r: F.struct((r["start"] + F.col("start")).alias("start"), (r["end"] + F.col("start")).alias("end")))
+
+
+def shared_runs(texts: DataFrame, chosen: DataFrame, min_bytes: int, group_bytes: int, widths: Sequence[int]) -> DataFrame:
+    """(anchor, content, runs): where the ``chosen`` stretches of ``texts`` share strings with others.
+
+    Stretches under an anchor with more than about ``group_bytes`` of them are cut into narrower ones,
+    by each of ``widths`` in turn.  Each is cut once, however many texts hold it, and what its
+    parts share is told to the stretch by their offsets.
+    """
+    size = F.sum("size").alias("bytes")
+    groups = 1 + (chosen.agg(size).first()[0] or 0) // group_bytes
+    large = chosen.groupBy("anchor").agg(size, F.count(F.lit(1)).alias("different"))
+    large = stored(large.where((F.col("bytes") > group_bytes) & (F.col("different") > 1)).select("anchor"), "large-anchors")
+    if not widths or large.isEmpty():
+        return _expand(_cut_out(texts, chosen), groups, min_bytes)
+    pieces = StoredTable(_cut_out(texts, chosen), "stretch-texts")
+    found = _expand(pieces.df.join(large, "anchor", "left_anti"), groups, min_bytes)
+    wide = pieces.df.join(large, "anchor", "left_semi").withColumnsRenamed({"anchor": "id", "content": "key", "bytes": "text"})
+    parts = stored(_all_narrower(wide, min_bytes, widths[0]), "stretches")
+    shared = shared_runs(wide, _shared_anchors(parts), min_bytes, group_bytes, widths[1:])
+    pieces.drop()
+    back = parts.join(shared, ["anchor", "content"]).groupBy(F.col("id").alias("anchor"), F.col("key").alias("content"))
+    return found.union(back.agg(F.flatten(F.collect_list(_moved())).alias("runs")))
+
+
+def repeated_spans(docs: DataFrame, id_col: str, text_col: str, min_bytes: int, group_bytes: int = 2 << 20) -> DataFrame:
+    """(of_id, of_key, runs): the byte runs to remove from each text that has any.
+
+    ``of_key`` is the text's xxhash64.
+    """
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("key"), F.col(text_col).cast("string").alias("text"))
+    every = stored(_all_stretches(texts, min_bytes), "stretches")
+    chosen = _shared_anchors(every.withColumn("n", F.lit(1)))
+    shared = shared_runs(texts, chosen, min_bytes, group_bytes, (max(2, min_bytes // 20), 1))
     return (
         every.join(shared, ["anchor", "content"])
         .groupBy(F.col("id").alias("of_id"), F.col("key").alias("of_key"))
-        .agg(F.flatten(F.collect_list(moved)).alias("runs"))
+        .agg(F.flatten(F.collect_list(_moved())).alias("runs"))
     )
 
 

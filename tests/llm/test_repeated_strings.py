@@ -7,7 +7,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from crashlens.llm.repeated_strings import grouped_stretches, remove_repeated_strings, repeated_spans
+from crashlens.llm import repeated_strings
+from crashlens.llm.repeated_strings import remove_repeated_strings, repeated_spans
 
 
 def plain(texts: list[bytes], size: int) -> list[tuple[bytes, int]]:
@@ -45,16 +46,21 @@ def test_repeated_rows_and_empty_table(spark):
     assert remove_repeated_strings(docs.limit(0)).count() == 0
 
 
-def test_common_notice_in_different_surroundings(spark):
+def test_common_notice_in_different_surroundings(spark, monkeypatch):
+    expand = repeated_strings._expand
+
+    def bounded(pieces, *rest):
+        groups = pieces.groupBy("anchor").agg(F.sum(F.length("bytes")).alias("size"), F.count(F.lit(1)).alias("different"))
+        assert groups.where("size > 2000 and different > 1").isEmpty()
+        return expand(pieces, *rest)
+
+    monkeypatch.setattr(repeated_strings, "_expand", bounded)
     rng = random.Random(8)
     text = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
     # Notices made up for the test: shorter than the sought length, just as long, and longer.
     for size, notice in ((64, text(50)), (64, text(63)), (72, text(72)), (72, text(90))):
         texts = [text(rng.randint(0, 90)) + notice + text(rng.randint(0, 90)) for _ in range(150)]
         docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").withColumn("key", F.xxhash64("text"))
-        _, chosen = grouped_stretches(docs.select("id", "key", "text"), size, 2000)
-        groups = chosen.groupBy("anchor").agg(F.sum("size").alias("bytes"), F.count("size").alias("different"))
-        assert groups.where("bytes > 2000 and different > 1").isEmpty()
         got = {r.of_id: r.runs for r in repeated_spans(docs, "id", "text", size, 2000).collect()}
         for i, (kept, _) in enumerate(plain([t.encode() for t in texts], size)):
             gone = {b for run in got.get(i, []) for b in range(run.start, run.end)}
