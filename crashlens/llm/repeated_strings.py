@@ -190,15 +190,20 @@ def _all_narrower(pieces: DataFrame, min_bytes: int, width: int) -> DataFrame:
 
 
 def _shared_anchors(every: DataFrame) -> DataFrame:
-    """(anchor, content, n, id, key, start, size): each distinct stretch whose anchor occurs again, where it lies first, and its number."""
+    """(anchor, content, n, id, key, start, size, different): each distinct stretch whose anchor occurs again.
+
+    ``id``, ``key`` and ``start`` tell where it lies first, ``n`` how often it occurs, and
+    ``different`` how many distinct stretches its anchor has.
+    """
     distinct = StoredTable(
         every.groupBy("anchor", "content")
         .agg(F.sum("n").alias("n"), F.min(F.struct("id", "key", "start", "size")).alias("at"))
         .select("anchor", "content", "n", "at.*"),
         "stretches",
     )
-    repeated = redealt(distinct.df.groupBy("anchor").agg(F.sum("n").alias("all")).where("all > 1"), "anchor").select("anchor")
-    shared = stored(distinct.df.join(repeated, "anchor", "left_semi"), "stretches")
+    anchors = distinct.df.groupBy("anchor").agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("different"))
+    repeated = redealt(anchors.where("all > 1").select("anchor", "different"), "anchor")
+    shared = stored(distinct.df.join(repeated, "anchor"), "stretches")
     distinct.drop()
     return shared
 
@@ -249,14 +254,17 @@ def shared_runs(texts: DataFrame, chosen: DataFrame, min_bytes: int, group_bytes
 
     Stretches under an anchor with more than about ``group_bytes`` of them are cut into narrower ones,
     by each of ``widths`` in turn.  Each is cut once, however many texts hold it, and what its
-    parts share is told to the stretch by their offsets.
+    parts share is told to the stretch by their offsets.  Where all stretches of an anchor are
+    copies of one, they share all of it and nothing is compared.
     """
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("end")))
+    copies = chosen.where("different = 1").select("anchor", "content", whole.alias("runs"))
+    chosen = chosen.where("different > 1")
     size = F.sum("size").alias("bytes")
     groups = 1 + (chosen.agg(size).first()[0] or 0) // group_bytes
-    large = chosen.groupBy("anchor").agg(size, F.count(F.lit(1)).alias("different"))
-    large = stored(large.where((F.col("bytes") > group_bytes) & (F.col("different") > 1)).select("anchor"), "large-anchors")
+    large = stored(chosen.groupBy("anchor").agg(size).where(F.col("bytes") > group_bytes).select("anchor"), "large-anchors")
     if not widths or large.isEmpty():
-        return _expand(_cut_out(texts, chosen), groups, min_bytes)
+        return copies.union(_expand(_cut_out(texts, chosen), groups, min_bytes))
     pieces = StoredTable(_cut_out(texts, chosen), "stretch-texts")
     found = _expand(pieces.df.join(large, "anchor", "left_anti"), groups, min_bytes)
     wide = pieces.df.join(large, "anchor", "left_semi").withColumnsRenamed({"anchor": "id", "content": "key", "bytes": "text"})
@@ -264,7 +272,7 @@ def shared_runs(texts: DataFrame, chosen: DataFrame, min_bytes: int, group_bytes
     shared = shared_runs(wide, _shared_anchors(parts), min_bytes, group_bytes, widths[1:])
     pieces.drop()
     back = parts.join(shared, ["anchor", "content"]).groupBy(F.col("id").alias("anchor"), F.col("key").alias("content"))
-    return found.union(back.agg(F.flatten(F.collect_list(_moved())).alias("runs")))
+    return copies.union(found).union(back.agg(F.flatten(F.collect_list(_moved())).alias("runs")))
 
 
 def repeated_spans(docs: DataFrame, id_col: str, text_col: str, min_bytes: int, group_bytes: int = 2 << 20) -> DataFrame:
