@@ -1,9 +1,11 @@
 """Loading delivered crash feed files into the six typed tables.
 
 Feed files land under ``<landing_dir>/<kind>/`` (any depth), one CSV text file
-per delivery, first line a header.  Each kind is read with its declared schema
-- never inferred - so fields bind by position, the header is skipped whatever
-its spelling, empty lines yield nothing, and unparsable numbers become NULL.
+per delivery, first line a header.  Files are read line by line with the rules of
+:mod:`crashlens.sources.feed`: fields bind by position to the declared schema, which is
+never inferred.  The first line is skipped whatever it holds, also when it is
+empty; every other line that isn't empty is a record, also one of spaces only.
+Unparsable numbers become NULL.
 """
 
 from __future__ import annotations
@@ -11,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.sources.feed import bind_fields, split_fields
 from crashlens.sources.schemas import TABLE_NAMES
-from crashlens.sources.tables import read_csv_table
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -31,6 +33,18 @@ def delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_records(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """The records of all files under ``folder`` in the declared columns of ``kind``.
+
+    A file is one row until it is cut into lines, so it must fit in a task's memory, as
+    a day's extract does.
+    """
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n", -1)
+    found = files.select(F.posexplode(lines).alias("place", "line")).where("place > 0 and line <> ''")
+    return found.select(split_fields("line").alias("fields")).select(*bind_fields(F.col("fields"), kind))
+
+
 def load_feed_files(spark: SparkSession, landing_dir: str, tables_dir: str) -> DataFrame:
     """Read every delivered file with its kind's schema and write the typed tables.
 
@@ -46,8 +60,7 @@ def load_feed_files(spark: SparkSession, landing_dir: str, tables_dir: str) -> D
         folder = f"{landing_dir}/{kind}"
         if not _exists(spark, folder):
             continue
-        records = read_csv_table(spark, folder, kind, recursiveFileLookup="true")
-        records.write.parquet(f"{tables_dir}/{kind}")
+        read_records(spark, folder, kind).write.parquet(f"{tables_dir}/{kind}")
         written = spark.read.parquet(f"{tables_dir}/{kind}")
         parts.append(
             delivered_files(spark, folder).select(

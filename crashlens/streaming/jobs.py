@@ -28,7 +28,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from crashlens.functions.columns import is_speeding_charge
 from crashlens.operators.merge import latest_per_key, upsert
 from crashlens.sources import feed as feedlib
-from crashlens.sources.schemas import PERSON_KEY, TABLE_KEYS, TABLE_NAMES, TABLE_SCHEMAS, UNIT_KEY
+from crashlens.sources.schemas import PERSON_KEY, TABLE_NAMES, TABLE_SCHEMAS, UNIT_KEY
 from crashlens.streaming.batch_log import read_batches, write_batch
 
 FEED_LINE_SCHEMA = StructType([
@@ -218,16 +218,17 @@ def start_feed_ingest(
 ) -> StreamingQuery:
     """Apply every feed data line once: ok records to the typed tables, the rest to quarantine.
 
-    A line is identified by (file_name, line_no); the streaming de-duplication
-    keeps the first delivery seen (files are read oldest first) in its state, so
-    redelivered files add nothing, across restarts too.  Typed tables land in
-    ``<out_dir>/tables/<kind>`` and defective lines in ``<out_dir>/quarantine``.
-
-    By default every line ever seen stays in the de-duplication state, since a
-    file may be delivered again at any time.  When redeliveries are known to
-    arrive within a bounded delay, pass it as ``redelivery_horizon`` (for
-    example ``"30 days"``): lines are then remembered only that long after
-    their arrival and the state stops growing with the history of the feed.
+    A line is identified by (file_name, line_no) and judged by its earliest delivery,
+    also where one batch holds several.  The state keeps each line's first delivery and
+    the batch that brought it, so redelivered files add nothing, across restarts too.
+    Typed tables land in ``<out_dir>/tables/<kind>`` and defective lines in
+    ``<out_dir>/quarantine``.
+
+    By default every line ever seen stays in the state, since a file may be delivered
+    again at any time.  When redeliveries are known to arrive within a bounded delay, pass
+    it as ``redelivery_horizon`` (for example ``"30 days"``): lines are then remembered
+    only that long after their arrival and the state stops growing with the history of
+    the feed.  Deliveries of one file must then come in batches of their own, or either may count.
     """
     data = feed.where(F.col("line_no") > 1)
     if redelivery_horizon:
@@ -235,11 +236,18 @@ def start_feed_ingest(
             ["file_name", "line_no"]
         )
     else:
-        first_seen = data.dropDuplicates(["file_name", "line_no"])
-    checked = checked_lines(first_seen)
+        # The time is that of the batch, so a line is new while its first and last time are the same.
+        first_seen = data.withColumn("batch", F.current_timestamp()).groupBy("file_name", "line_no").agg(
+            F.min(F.struct("arrived_at", "line")).alias("first"), F.min("batch").alias("since"), F.max("batch").alias("until")
+        )
+
+    def new_lines(batch: DataFrame) -> DataFrame:
+        if not redelivery_horizon:
+            batch = batch.where("since = until").select("file_name", "line_no", "first.*")
+        return checked_lines(batch)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = new_lines(batch).persist()
         for kind in TABLE_NAMES:
             ok = batch.where((F.col("table_name") == kind) & (F.col("status") == "ok"))
             write_batch(ok.select(*feedlib.bind_fields(F.col("fields"), kind)), f"{out_dir}/tables/{kind}", batch_id)
@@ -247,7 +255,7 @@ def start_feed_ingest(
         write_batch(bad, f"{out_dir}/quarantine", batch_id)
         batch.unpersist()
 
-    return _start(checked, sink, checkpoint_dir, "append", available_now)
+    return _start(first_seen, sink, checkpoint_dir, "append" if redelivery_horizon else "update", available_now)
 
 
 def feed_ingest_totals(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -288,20 +296,17 @@ def start_units_upsert(
 
     Each batch stores its valid records with the arrival, file and line that rank
     them in ``<out_dir>/corrections``, and its defective lines in
-    ``<out_dir>/quarantine``.  :func:`current_units` counts each line at its first
+    ``<out_dir>/quarantine``.  :func:`current_units` judges each line by its first
     arrival, which only the whole history tells, so batch boundaries, replays and
-    redelivered files never change the table.
+    redelivered files never change the table, even where a later delivery mends a bad line.
     """
     units_lines = feed.where((feedlib.file_kind("file_name") == "units") & (F.col("line_no") > 1))
-    key_ok = F.lit(True)
-    for k in TABLE_KEYS["units"]:
-        key_ok = key_ok & F.col(k).isNotNull()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = checked_lines(feedlib.first_deliveries(batch)).persist()
         records = batch.where(F.col("status") == "ok").select(
             *feedlib.PROVENANCE, *feedlib.bind_fields(F.col("fields"), "units")
-        ).where(key_ok)
+        )
         write_batch(records.select(*CORRECTION_SCHEMA.fieldNames()), f"{out_dir}/corrections", batch_id)
         bad = batch.where(F.col("status") != "ok").select(*QUARANTINE_SCHEMA.fieldNames())
         write_batch(bad, f"{out_dir}/quarantine", batch_id)
@@ -312,8 +317,10 @@ def start_units_upsert(
 
 def current_units(spark: SparkSession, base_units: DataFrame, out_dir: str) -> DataFrame:
     """The units table with every correction applied so far (all 37 declared columns)."""
-    corrections = read_batches(spark, f"{out_dir}/corrections", CORRECTION_SCHEMA)
-    record = F.min(F.struct("arrived_at", *UNIT_COLUMNS)).alias("first")
-    lines = corrections.groupBy("file_name", "line_no").agg(record).select("file_name", "line_no", "first.*")
+    corrections = read_batches(spark, f"{out_dir}/corrections", CORRECTION_SCHEMA).withColumn("valid", F.lit(True))
+    rejected = read_batches(spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA).select("file_name", "line_no", "arrived_at", F.lit(False).alias("valid"))
+    every = corrections.drop("batch_id").unionByName(rejected, allowMissingColumns=True)
+    record = F.min(F.struct("arrived_at", "valid", *UNIT_COLUMNS)).alias("first")
+    lines = every.groupBy("file_name", "line_no").agg(record).select("file_name", "line_no", "first.*").where("valid")
     winners = latest_per_key(lines, UNIT_KEY, WINNER_ORDER, UNIT_COLUMNS)
     return upsert(base_units.select(*UNIT_COLUMNS), winners, UNIT_KEY)
