@@ -16,6 +16,7 @@ from crashlens.plans import (
     breakdowns,
     feed_jobs,
     matching,
+    patterns,
     public_release,
     quality,
     questions,
@@ -77,6 +78,8 @@ ANALYSES: dict[str, Job] = {
     "category_value_profile": quality.category_value_profile_job,
     "vin_validation": quality.vin_validation_job,
     "repeat_vehicles": quality.repeat_vehicles_job,
+    "fatal_factor_combinations": patterns.fatal_factor_combinations_job,
+    "death_level_changes": patterns.death_level_changes_job,
     "mistyped_vins": matching.mistyped_vins_job,
     "crashes_entered_twice": matching.crashes_entered_twice_job,
     "vin_linked_crash_components": vehicles.vin_linked_crash_components_job,
