@@ -3,7 +3,8 @@
 What sets junk apart is less which words a text uses than how they look, so each
 word is reduced to its shape: runs of small letters, capitals, digits and any
 other sign, and whether the word merely repeats the one before it.  A feature
-says that an n-gram of shapes makes up at least a given share of the text.
+says that an n-gram of shapes makes up at least a given share of the text.  Long
+shapes are cut into pieces that all count, so a text without spaces is read to its end.
 
 Each feature is scaled by its log-count ratio between good and poor texts (naive
 Bayes), and a linear hinge-loss model is fitted to the scaled features by dual
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,30 +31,36 @@ from crashlens.llm.tables import read
 #: Shares of a text, as powers of one half, at which a shape n-gram counts as one more feature.
 SHARES = (9, 7, 5, 3, 1)
 RUNS = regex.compile(r"(\p{Ll})\p{Ll}*|(\p{Lu})\p{Lu}*|(\p{N})\p{N}*|(\p{L}|\p{M})[\p{L}\p{M}]*|(.)\5*", regex.DOTALL)
+#: Runs in a piece of a word's shape.
+PIECE = 6
 MAX_CACHED_WORDS = 500_000
+LONGEST_CACHED = 60
 
 
-def shape(word: str) -> str:
-    """``Aa%`` for ``The%%%``: one sign per run, at most six."""
-    return "".join("a" if m[1] else "A" if m[2] else "9" if m[3] else "x" if m[4] else m[5] for m in RUNS.finditer(word[:40]))[:6]
+def shape(word: str) -> list[str]:
+    """``["Aa%"]`` for ``The%%%``: one sign per run, cut into pieces of six."""
+    runs = "".join("a" if m[1] else "A" if m[2] else "9" if m[3] else "x" if m[4] else m[5] for m in RUNS.finditer(word))
+    return [runs[i : i + PIECE] for i in range(0, len(runs), PIECE)]
 
 
 class _Shapes(dict):
     """Shapes of the words seen so far."""
 
-    def __missing__(self, word: str) -> str:
-        if len(self) >= MAX_CACHED_WORDS:
-            self.clear()
-        self[word] = found = shape(word)
+    def __missing__(self, word: str) -> list[str]:
+        found = shape(word)
+        if len(word) <= LONGEST_CACHED:
+            if len(self) >= MAX_CACHED_WORDS:
+                self.clear()
+            self[word] = found
         return found
 
 
 def features(text: str, shapes: _Shapes) -> list[str]:
-    """The shape n-grams of ``text`` (one and two words), each with the shares it reaches."""
+    """The shape n-grams of ``text`` (one and two pieces), each with the shares it reaches."""
     words = text.split()
     if not words:
         return ["empty"]
-    seen = list(map(shapes.__getitem__, words))
+    seen = list(chain.from_iterable(map(shapes.__getitem__, words)))
     counts = Counter(seen)
     counts.update(Counter(zip(seen, seen[1:])))
     counts["="] = sum(map(str.__eq__, words, words[1:]))
@@ -61,7 +69,7 @@ def features(text: str, shapes: _Shapes) -> list[str]:
     found = []
     for gram, n in counts.items():
         name = gram if isinstance(gram, str) else " ".join(gram)
-        found += [f"{name}/{s}" for s in SHARES if n << s >= len(words)]
+        found += [f"{name}/{s}" for s in SHARES if n << s >= len(seen)]
     for name in ("new", "new pair"):
         found += [f"{name}>{s}" for s in range(1, 10) if 10 * counts[name] >= s * len(words)]
     return found

@@ -80,3 +80,12 @@ def test_both_classifiers_on_unseen_rows(spark):
     assert {r.predicted for r in toxicity.toxicity(docs, toxicity.learn(docs, nothing)).collect()} == {0}
     assert {r.score for r in quality.quality(docs, nothing).collect()} == {0.5}
     assert quality.quality(docs.limit(0), labels).count() == 0
+
+
+def test_texts_without_spaces_are_read_to_their_end():
+    # Sentences made up for the test; the second one turns into junk late.
+    clean = "春眠不觉晓，处处闻啼鸟。" * 40
+    spoilt = clean[:400] + "#%@!" * 40
+    found = [set(quality.features(t, quality._Shapes())) for t in (clean, spoilt)]
+    assert found[0] != found[1] and any("#" in f for f in found[1])
+    assert quality.shape("The%%%") == ["Aa%"] and quality.shape("a1" * 5) == ["a9a9a9", "a9a9"]
