@@ -9,8 +9,9 @@ into as many parts as bits may differ, correlated bits together; each part i
 gets its own threshold t_i with sum(t_i) = max_distance - parts + 1, so two
 fingerprints within the distance must agree up to t_i bits in at least one part.
 Dynamic programming picks the thresholds with the fewest estimated candidates.
-Fingerprints that meet no other under any part are settled there.  With so few
-parts each is wide enough to stay selective among billions of fingerprints.
+Fingerprints that meet no other under any part are settled there.  A part of 32 bits
+stays selective up to about a hundred million texts; beyond that nearly every text
+is a candidate and the cost, still in proportion to the texts, is that of verifying.
 
 The candidates are then verified exactly without listing pairs: two words
 within d bits have a pivot within ceil(d/2) of the one and floor(d/2) of the
