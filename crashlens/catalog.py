@@ -14,6 +14,7 @@ from crashlens.models import risk
 from crashlens.plans import (
     approximate,
     breakdowns,
+    death_ranges,
     feed_jobs,
     matching,
     patterns,
@@ -57,6 +58,7 @@ ANALYSES: dict[str, Job] = {
     "insured_severe_no_property_same_unit": refined.insured_severe_no_property_same_unit_job,
     "top_makes_speeding_vehicle_state": refined.top_makes_speeding_vehicle_state_job,
     "make_death_ratio": refined.make_death_ratio_job,
+    "make_death_ratio_range": death_ranges.make_death_ratio_range_job,
     "distinct_hit_and_run_units": refined.distinct_hit_and_run_units_job,
     "top_factors_in_fatal_crashes": refined.top_factors_in_fatal_crashes_job,
     # Breakdowns and summaries.
