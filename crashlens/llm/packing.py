@@ -6,7 +6,8 @@ planning costs the same for a thousand documents and for a trillion.
 
 The planner enumerates patterns of two or three pieces that fill a sequence
 exactly and fits how often to repeat each by non-negative least squares on the
-histogram.  The repeats are rounded so that their running total stays true, and
+histogram, where long pieces weigh more because they are the hardest to place.
+The repeats are rounded so that their running total stays true, and
 what the patterns leave over is packed best fit: each new sequence takes the
 longest piece left, then again and again the longest that still fits.
 
@@ -120,18 +121,18 @@ def full_patterns(capacity: int, most: int = 400_000) -> np.ndarray:
 def fit_repeats(histogram: np.ndarray, patterns: np.ndarray, rounds: int = 200) -> np.ndarray:
     """Non-negative least squares: repeats of the patterns whose lengths add up to ``histogram``.
 
-    Projected gradient steps with momentum.  Each pattern's step is scaled by how
-    many patterns share its lengths.
+    An error counts by the square of its length.  Projected gradient steps with
+    momentum; each pattern's step is scaled by how many patterns share its lengths.
     """
     size = len(histogram)
-    apply = lambda x: sum(np.bincount(column, x, size) for column in patterns.T) * (np.arange(size) > 0)
-    target = histogram * (np.arange(size) > 0)
-    shared = apply(np.ones(len(patterns)))
-    scale = 1 / (3 * np.maximum(np.max(shared[patterns], axis=1), 1))
+    weight = (np.arange(size) / size) ** 2
+    apply = lambda x: sum(np.bincount(column, x, size) for column in patterns.T)
+    shared = weight * apply(np.ones(len(patterns)))
+    scale = 1 / (3 * np.max(shared[patterns], axis=1))
     x = y = np.zeros(len(patterns))
     momentum = 1.0
     for _ in range(rounds):
-        rest = target - apply(y)
+        rest = weight * (histogram - apply(y))
         after = np.maximum(0, y + scale * rest[patterns].sum(axis=1))
         following = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
         x, y, momentum = after, after + (momentum - 1) / following * (after - x), following
@@ -141,19 +142,17 @@ def fit_repeats(histogram: np.ndarray, patterns: np.ndarray, rounds: int = 200)
 Plan = list[tuple[list[int], int]]
 
 
-def _fitted(left: np.ndarray) -> Plan:
-    """Sequences filled by fitted patterns; takes their pieces out of ``left``."""
-    plan, patterns = [], full_patterns(len(left) - 1)
-    patterns = patterns[np.all((left[patterns] > 0) | (patterns == 0), axis=1)]
-    if len(patterns):
-        whole = np.diff(np.floor(np.cumsum(fit_repeats(left, patterns)) + 1e-6), prepend=0).astype(np.int64)
-        for i in np.flatnonzero(whole):
-            lengths = [n for n in patterns[i].tolist() if n]
-            repeats = min(int(whole[i]), *(int(left[n]) // lengths.count(n) for n in lengths))
-            if repeats:
-                plan.append((lengths, repeats))
-                for n in lengths:
-                    left[n] -= repeats
+def _rounded(repeats: np.ndarray, patterns: np.ndarray, left: np.ndarray) -> Plan:
+    """Sequences filled by whole repeats of the patterns; takes their pieces out of ``left``."""
+    plan = []
+    whole = np.diff(np.floor(np.cumsum(repeats) + 1e-6), prepend=0).astype(np.int64)
+    for i in np.flatnonzero(whole):
+        lengths = [n for n in patterns[i].tolist() if n]
+        times = min(int(whole[i]), *(int(left[n]) // lengths.count(n) for n in lengths))
+        if times:
+            plan.append((lengths, times))
+            for n in lengths:
+                left[n] -= times
     return plan
 
 
@@ -176,16 +175,20 @@ def _best_fit(left: np.ndarray) -> Plan:
 def plan_sequences(histogram: np.ndarray) -> Plan:
     """(lengths, repeats) of sequences that hold every piece; ``histogram[n]`` counts the pieces of length n.
 
-    Patterns need many pieces of each length to pay; where plain best fit needs
-    fewer sequences, its plan is taken.
+    All or half of the fitted repeats are kept, whichever leaves pieces that pack better.
     """
     left = histogram.astype(np.int64)
     full = [([len(left) - 1], int(left[-1]))] if left[-1] else []
     left[-1] = 0
-    rest = left.copy()
-    fitted = _fitted(rest)
-    plans = [fitted + _best_fit(rest), _best_fit(left)]
-    return full + min(plans, key=lambda plan: sum(repeats for _, repeats in plan))
+    patterns = full_patterns(len(left) - 1)
+    patterns = patterns[np.all((left[patterns] > 0) | (patterns == 0), axis=1)]
+    repeats = fit_repeats(left, patterns) if len(patterns) else np.zeros(0)
+    plans = []
+    for share in (1, 0.5):
+        rest = left.copy()
+        fitted = _rounded(share * repeats, patterns, rest)
+        plans.append(fitted + _best_fit(rest))
+    return full + min(plans, key=lambda plan: sum(times for _, times in plan))
 
 
 def _places(plan: list[tuple[list[int], int]]) -> np.ndarray:
