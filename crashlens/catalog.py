@@ -15,6 +15,7 @@ from crashlens.plans import (
     approximate,
     breakdowns,
     death_ranges,
+    dependencies,
     feed_jobs,
     matching,
     patterns,
@@ -77,6 +78,7 @@ ANALYSES: dict[str, Job] = {
     "orphan_charges": quality.orphan_charges_job,
     "duplicate_rows_report": quality.duplicate_rows_report_job,
     "unit_key_conflicts": quality.unit_key_conflicts_job,
+    "unit_column_dependencies": dependencies.unit_column_dependencies_job,
     "category_value_profile": quality.category_value_profile_job,
     "vin_validation": quality.vin_validation_job,
     "repeat_vehicles": quality.repeat_vehicles_job,
