@@ -77,16 +77,10 @@ def _occurrences(texts: DataFrame) -> DataFrame:
 
 def _marked(units: DataFrame) -> DataFrame:
     """(id, key, units): the numbers of each document's units that occur earlier."""
-    repeated = redealt(units.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first_id")).where("n > 1"), "digest")
-    shared = stored(units.join(repeated.drop("n"), "digest"), "units")
-    # Several occurrences may lie in the first document, and several texts may carry its id.
-    own = shared.where(F.col("id").eqNullSafe(F.col("first_id")))
-    key = redealt(own.groupBy("digest").agg(F.min("key").alias("first_key")), "digest")
-    own = own.join(key, "digest")
-    place = redealt(own.where("key = first_key").groupBy("digest").agg(F.min("unit").alias("first_unit")), "digest")
-    later = own.join(place, "digest").where("key <> first_key or unit <> first_unit")
-    columns = ["id", "key", "unit"]
-    marked = shared.where(~F.col("id").eqNullSafe(F.col("first_id"))).select(columns).union(later.select(columns))
+    place = F.struct(F.col("id").isNull().alias("without_id"), "id", "key", "unit")
+    repeated = units.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).where("n > 1")
+    same = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("key") == F.col("first.key")) & (F.col("unit") == F.col("first.unit"))
+    marked = units.join(redealt(repeated.drop("n"), "digest"), "digest").where(~same)
     return marked.groupBy("id", "key").agg(F.collect_set("unit").alias("units"))
 
 
