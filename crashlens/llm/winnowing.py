@@ -15,8 +15,10 @@ from crashlens.llm.tables import read
 
 #: A kept hash is one number: 40 bits of hash above 24 bits of position, counted down so that the rightmost is smallest.
 PLACE_BITS = 24
-#: Documents are put side by side in runs of this many ids.
-RUN = 4096
+#: Documents are put side by side in runs of 2 to the power of this many ids.
+RUN_BITS = 12
+#: Runs are put in order in groups of 2 to the power of this many.
+GROUP_BITS = 20
 
 
 def lower_words(text: Column) -> Column:
@@ -75,6 +77,23 @@ def fingerprint(docs: DataFrame, text_col: str = "text", gram_words: int = 4, wi
     return docs.withColumn("kept", winnow(F.col(text_col), gram_words, window))
 
 
+def with_previous(numbers: DataFrame, bits: int) -> DataFrame:
+    """``numbers`` (n, value) with ``before``: the value at the next smaller n, for the smallest n that at the largest.
+
+    The whole numbers n are distinct and have ``bits`` bits.  They may lie as far
+    apart as they like: no task puts more than 2^20 of them in order.
+    """
+    if bits <= GROUP_BITS:
+        last = F.max_by("value", "n").over(Window.partitionBy())
+        return numbers.withColumn("before", F.coalesce(F.lag("value").over(Window.orderBy("n")), last))
+    group = F.shiftright("n", GROUP_BITS)
+    inside = F.lag("value").over(Window.partitionBy("part").orderBy("n"))
+    lasts = numbers.groupBy(group.alias("n")).agg(F.max_by("value", "n").alias("value"))
+    earlier = with_previous(lasts, bits - GROUP_BITS).select(F.col("n").alias("part"), "before")
+    placed = numbers.withColumn("part", group).withColumn("inside", inside)
+    return placed.join(earlier, "part").select("n", "value", F.coalesce("inside", "before").alias("before"))
+
+
 def beside_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, text, run, guest): the rows of ``docs`` in runs that each end with the first row of the run after it.
 
@@ -82,11 +101,11 @@ def beside_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     run sees every row beside the one that follows it.  The last run is followed
     by the first.  Rows without an id form a run of their own without a guest.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.floor(F.col(id_col) / RUN).alias("run"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.shiftright(F.col(id_col).cast("long"), RUN_BITS).alias("run"))
     firsts = rows.where("id is not null").groupBy("run").agg(F.min_by(F.struct("id", "text"), "id").alias("first"))
-    runs = rows.where("id is not null").select("run").distinct()
-    before = F.coalesce(F.lag("run").over(Window.orderBy("run")), F.max("run").over(Window.partitionBy()))
-    guests = firsts.join(runs.select("run", before.alias("joins_run")), "run").select("first.*", F.col("joins_run").alias("run"))
+    runs = rows.where("id is not null").select(F.col("run").alias("n"), F.col("run").alias("value")).distinct()
+    joined = with_previous(runs, 64 - RUN_BITS).select(F.col("n").alias("run"), "before")
+    guests = firsts.join(joined, "run").select("first.*", F.col("before").alias("run"))
     return rows.withColumn("guest", F.lit(False)).union(guests.withColumn("guest", F.lit(True)))
 
 

@@ -39,6 +39,11 @@ def test_windows_share_hashes_and_places(spark):
 
 def test_edited_texts(spark, tmp_path):
     texts = {0: "abcd efgh", 5: None, 9000: "é" * 9, 9001: "x", 40000: "word " * 40}
+    # Ids far apart: other runs, other groups of runs, and below zero.
+    rng = random.Random(7)
+    for bits in (*range(30, 63, 4), 63):
+        texts[rng.getrandbits(bits)] = f"far apart {bits} " * bits
+        texts[-rng.getrandbits(bits) - 1] = f"below zero {bits} " * bits
     spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     got = {r.doc_id: r for r in document_fingerprints(spark, str(tmp_path)).collect()}
     ids = sorted(texts)
