@@ -9,6 +9,7 @@ from crashlens.operators.merge import latest_per_key, upsert
 from crashlens.sources import feed as feedlib
 from crashlens.sources.schemas import TABLE_KEYS, TABLE_SCHEMAS
 from crashlens.sources.tables import crash_tables, read_feed_lines
+from crashlens.storage import stored
 
 # Order deciding the winning record of a key: latest arrival, then file name, then line number.
 WINNER_ORDER = ["arrived_at", "file_name", "line_no"]
@@ -43,9 +44,12 @@ def feed_upsert(base: DataFrame, feed: DataFrame, kind: str) -> DataFrame:
     rows included); each key with a winner appears once with the winner's
     values.  Each line counts only at its first arrival, so delivering a file again
     changes nothing, even after a newer correction of the same key.
+
+    The winners are stored in the shared work folder first: the merge reads them
+    twice, and the feed's text is parsed once.
     """
     columns = [f.name for f in TABLE_SCHEMAS[kind].fields]
-    return upsert(base.select(*columns), feed_winners(feed, kind), TABLE_KEYS[kind])
+    return upsert(base.select(*columns), stored(feed_winners(feed, kind), "feed-winners"), TABLE_KEYS[kind])
 
 
 def feed_winners(feed: DataFrame, kind: str) -> DataFrame:

@@ -52,8 +52,16 @@ def write_orphan_tables(persons: DataFrame, units: DataFrame, charges: DataFrame
 
 
 def duplicate_counts(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows, distinct rows and repeated rows of one table (NULL equals NULL)."""
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """Rows, distinct rows and repeated rows of one table (NULL equals NULL).
+
+    Rows are compared by two 64-bit hashes of all their values, so 16 bytes of a row
+    are shuffled instead of the row.  Among a trillion different rows the chance that
+    any two share both is below one in 10^14.
+    """
+    # Hashing passes over NULLs, so each value follows a flag that tells whether it is one.
+    values = [part for c in df.columns for part in (F.col(c).isNull(), F.col(c))]
+    hashes = df.select(F.xxhash64(*values).alias("_h1"), F.xxhash64(F.lit(1), *values).alias("_h2"))
+    versions = hashes.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
     return versions.agg(
         F.lit(table_name).alias("table_name"),
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
