@@ -171,7 +171,8 @@ def start_male_fatality_alerts(
     spark = persons.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        over = batch.where(F.col("male_deaths") > threshold).persist()
+        # The few rows left would otherwise be spread over as many tasks as the state has parts.
+        over = batch.where(F.col("male_deaths") > threshold).coalesce(spark.sparkContext.defaultParallelism).persist()
         write_batch(over, f"{out_dir}/running", batch_id)
         earlier = read_batches(spark, f"{out_dir}/alerts", ALERT_SCHEMA, before=batch_id).select("CRASH_ID")
         write_batch(over.join(earlier, "CRASH_ID", "left_anti"), f"{out_dir}/alerts", batch_id)
