@@ -203,6 +203,8 @@ QUARANTINE_SCHEMA = StructType([
     StructField("line", StringType()),
 ])
 
+SEEN_SCHEMA = StructType([StructField("file_name", StringType()), StructField("line_no", LongType())])
+
 
 def checked_lines(feed: DataFrame) -> DataFrame:
     """Data lines with kind, fields and status."""
@@ -220,43 +222,42 @@ def start_feed_ingest(
     """Apply every feed data line once: ok records to the typed tables, the rest to quarantine.
 
     A line is identified by (file_name, line_no) and judged by its earliest delivery,
-    also where one batch holds several.  The state keeps each line's first delivery and
-    the batch that brought it, so redelivered files add nothing, across restarts too.
+    also where one batch holds several.  ``<out_dir>/seen`` lists the lines that each batch
+    brought, so redelivered files add nothing, across restarts too; a replayed batch only
+    looks at earlier ones.
     Typed tables land in ``<out_dir>/tables/<kind>`` and defective lines in
     ``<out_dir>/quarantine``.
 
-    By default every line ever seen stays in the state, since a file may be delivered
+    By default every line ever seen stays listed, since a file may be delivered
     again at any time.  When redeliveries are known to arrive within a bounded delay, pass
-    it as ``redelivery_horizon`` (for example ``"30 days"``): lines are then remembered
-    only that long after their arrival and the state stops growing with the history of
-    the feed.  Deliveries of one file must then come in batches of their own, or either may count.
+    it as ``redelivery_horizon`` (for example ``"30 days"``): lines are then remembered in the
+    stream's state, only that long after their arrival, and what is kept stops growing with the
+    history of the feed.  Deliveries of one file must then come in batches of their own, or either may count.
     """
     data = feed.where(F.col("line_no") > 1)
     if redelivery_horizon:
-        first_seen = data.withWatermark("arrived_at", redelivery_horizon).dropDuplicatesWithinWatermark(
-            ["file_name", "line_no"]
-        )
-    else:
-        # The time is that of the batch, so a line is new while its first and last time are the same.
-        first_seen = data.withColumn("batch", F.current_timestamp()).groupBy("file_name", "line_no").agg(
-            F.min(F.struct("arrived_at", "line")).alias("first"), F.min("batch").alias("since"), F.max("batch").alias("until")
-        )
+        data = data.withWatermark("arrived_at", redelivery_horizon).dropDuplicatesWithinWatermark(["file_name", "line_no"])
 
-    def new_lines(batch: DataFrame) -> DataFrame:
-        if not redelivery_horizon:
-            batch = batch.where("since = until").select("file_name", "line_no", "first.*")
-        return checked_lines(batch)
+    def new_lines(batch: DataFrame, batch_id: int) -> DataFrame:
+        if redelivery_horizon:
+            return batch
+        seen = read_batches(batch.sparkSession, f"{out_dir}/seen", SEEN_SCHEMA, before=batch_id)
+        seen = seen.select(F.col("file_name").alias("seen_file"), F.col("line_no").alias("seen_line"))
+        known = F.col("file_name").eqNullSafe(F.col("seen_file")) & (F.col("line_no") == F.col("seen_line"))
+        return feedlib.first_deliveries(batch).join(seen, known, "left_anti")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = new_lines(batch).persist()
+        batch = checked_lines(new_lines(batch, batch_id)).coalesce(batch.sparkSession.sparkContext.defaultParallelism).persist()
         for kind in TABLE_NAMES:
             ok = batch.where((F.col("table_name") == kind) & (F.col("status") == "ok"))
             write_batch(ok.select(*feedlib.bind_fields(F.col("fields"), kind)), f"{out_dir}/tables/{kind}", batch_id)
         bad = batch.where(F.col("status") != "ok").select(*QUARANTINE_SCHEMA.fieldNames())
         write_batch(bad, f"{out_dir}/quarantine", batch_id)
+        if not redelivery_horizon:
+            write_batch(batch.select(*SEEN_SCHEMA.fieldNames()), f"{out_dir}/seen", batch_id)
         batch.unpersist()
 
-    return _start(first_seen, sink, checkpoint_dir, "append" if redelivery_horizon else "update", available_now)
+    return _start(data, sink, checkpoint_dir, "append", available_now)
 
 
 def feed_ingest_totals(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -39,6 +39,8 @@ def test_streams_judge_the_first_delivery(spark, together):
         jobs.start_feed_ingest(feed, f"{work}/ingest", f"{work}/ingest-ckpt").awaitTermination()
         jobs.start_units_upsert(feed, f"{work}/units", f"{work}/units-ckpt").awaitTermination()
     assert [tuple(r) for r in jobs.feed_ingest_totals(spark, f"{work}/ingest").collect()] == [("units", 3, 1, 2)]
+    # No line stays in the memory of the stream.
+    assert not Path(f"{work}/ingest-ckpt/state").exists()
     base = spark.createDataFrame([], UNITS)
     expected = as_bag(tuple(r) for r in units_feed_upsert(base, first.union(second)).collect())
     assert expected.total() == 1
