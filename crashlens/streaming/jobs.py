@@ -303,9 +303,10 @@ def start_units_upsert(
     redelivered files never change the table, even where a later delivery mends a bad line.
     """
     units_lines = feed.where((feedlib.file_kind("file_name") == "units") & (F.col("line_no") > 1))
+    spark = feed.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = checked_lines(feedlib.first_deliveries(batch)).persist()
+        batch = checked_lines(feedlib.first_deliveries(batch)).coalesce(spark.sparkContext.defaultParallelism).persist()
         records = batch.where(F.col("status") == "ok").select(
             *feedlib.PROVENANCE, *feedlib.bind_fields(F.col("fields"), "units")
         )
