@@ -3,7 +3,7 @@ profiles and vehicle identification numbers."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators.joins import without_match
@@ -51,17 +51,23 @@ def write_orphan_tables(persons: DataFrame, units: DataFrame, charges: DataFrame
     orphan_charge_rows(charges, persons).write.parquet(f"{out_dir}/orphan_charges")
 
 
+def _row_hashes(df: DataFrame) -> list[Column]:
+    """Two 64-bit hashes of all values of a row, ``_h1`` and ``_h2``; NULL equals NULL.
+
+    Among a trillion different rows the chance that any two share both is below one in 10^14.
+    """
+    # Hashing passes over NULLs, so each value follows a flag that tells whether it is one.
+    values = [part for c in df.columns for part in (F.col(c).isNull(), F.col(c))]
+    return [F.xxhash64(*values).alias("_h1"), F.xxhash64(F.lit(1), *values).alias("_h2")]
+
+
 def duplicate_counts(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, distinct rows and repeated rows of one table (NULL equals NULL).
 
     Rows are compared by two 64-bit hashes of all their values, so 16 bytes of a row
-    are shuffled instead of the row.  Among a trillion different rows the chance that
-    any two share both is below one in 10^14.
+    are shuffled instead of the row.
     """
-    # Hashing passes over NULLs, so each value follows a flag that tells whether it is one.
-    values = [part for c in df.columns for part in (F.col(c).isNull(), F.col(c))]
-    hashes = df.select(F.xxhash64(*values).alias("_h1"), F.xxhash64(F.lit(1), *values).alias("_h2"))
-    versions = hashes.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
+    versions = df.select(*_row_hashes(df)).groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
     return versions.agg(
         F.lit(table_name).alias("table_name"),
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
@@ -82,12 +88,12 @@ def duplicate_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def unit_key_conflicts(units: DataFrame) -> DataFrame:
-    """Unit keys whose rows are not all identical.
+    """Unit keys whose rows are not all identical; rows are compared by hashes of all their values.
 
     Columns: CRASH_ID, UNIT_NBR, rows, versions.
     """
     keyed = units.where(F.col("CRASH_ID").isNotNull() & F.col("UNIT_NBR").isNotNull())
-    versions = keyed.groupBy(*units.columns).agg(F.count(F.lit(1)).alias("_n"))
+    versions = keyed.select(*UNIT_KEY, *_row_hashes(units)).groupBy(*UNIT_KEY, "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
     return (
         versions.groupBy(*UNIT_KEY)
         .agg(F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("versions"))
