@@ -103,10 +103,11 @@ VIN_PATTERN = r"^[0-9A-HJ-NPR-Z]{17}$"
 VIN_LETTERS = "ABCDEFGHJKLMNPRSTUVWXYZ"
 VIN_LETTER_VALUES = "12345678123457923456789"
 VIN_WEIGHTS = [8, 7, 6, 5, 4, 3, 2, 10, 0, 9, 8, 7, 6, 5, 4, 3, 2]
+VIN_CHECK_DIGITS = "0123456789X"
 
 
-def vin_check_digit(vin: Column | str) -> Column:
-    """Check digit of a well-formed VIN: weighted sum of character values mod 11, 10 as 'X'.
+def vin_sum(vin: Column | str) -> Column:
+    """Weighted sum of a well-formed VIN's character values, mod 11.
 
     Letters are mapped to their values in one ``translate``; the weighted sum
     is one array fold, so the VIN is walked once rather than once per position.
@@ -114,8 +115,12 @@ def vin_check_digit(vin: Column | str) -> Column:
     values = F.translate(col_of(vin), VIN_LETTERS, VIN_LETTER_VALUES)
     digits = F.transform(F.split(values, ""), lambda c: F.ascii(c) - 48)
     weights = F.array(*[F.lit(w) for w in VIN_WEIGHTS])
-    total = F.aggregate(F.zip_with(digits, weights, lambda d, w: d * w), F.lit(0), lambda acc, x: acc + x)
-    return F.substring(F.lit("0123456789X"), total % 11 + 1, 1)
+    return F.aggregate(F.zip_with(digits, weights, lambda d, w: d * w), F.lit(0), lambda acc, x: acc + x) % 11
+
+
+def vin_check_digit(vin: Column | str) -> Column:
+    """Check digit of a well-formed VIN: its weighted sum mod 11, 10 as 'X'."""
+    return F.substring(F.lit(VIN_CHECK_DIGITS), vin_sum(vin) + 1, 1)
 
 
 def vin_status(vin: Column | str = "VIN") -> Column:

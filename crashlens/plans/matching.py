@@ -2,29 +2,65 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.functions.columns import (
+    VIN_CHECK_DIGITS,
+    VIN_LETTER_VALUES,
+    VIN_LETTERS,
+    VIN_PATTERN,
+    VIN_WEIGHTS,
+    vin_status,
+    vin_sum,
+)
 from crashlens.plans.quality import valid_vin_units, vin_validation
 from crashlens.sources.tables import crash_tables
 from crashlens.storage import redealt, stored
 
 VIN_LENGTH = 17
+_VALUES = {str(d): d for d in range(10)} | {c: int(v) for c, v in zip(VIN_LETTERS, VIN_LETTER_VALUES)}
 
 
-def _without_each(text: Column, length: int, place: bool) -> Column:
-    """Hashes of ``text`` without its first, second ... character; ``place`` adds which one was left out."""
-    places = F.sequence(F.lit(1), F.lit(length))
-    rest = lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.lit(length)))
-    return F.transform(places, lambda i: F.xxhash64(i if place else F.lit(0), rest(i)))
+def _fitting(place: int, rest: int) -> str:
+    """The characters that add ``rest`` (mod 11) to the check sum at ``place``; the check digit itself settles the sum."""
+    if place == VIN_WEIGHTS.index(0):
+        return VIN_CHECK_DIGITS[-rest % 11]
+    return "".join(c for c, value in _VALUES.items() if VIN_WEIGHTS[place] * value % 11 == rest)
+
+
+def valid_vins_one_edit_away(vins: DataFrame) -> DataFrame:
+    """(VIN, valid_vin): every valid VIN that one replaced, added or lost character makes of a malformed one.
+
+    With one character open, the check digit leaves at most four that fit, so a number has some fifty
+    such neighbours, and only those with one wrong character or a wrong length by one have any.  The same one may be listed twice.
+    """
+    place, length = F.col("place"), F.length("VIN")
+    at = lambda last: F.explode(F.sequence(F.lit(1), F.lit(last))).alias("place")
+    before = F.substring("VIN", F.lit(1), place - 1)
+
+    # One character is wrong or was lost: what stands around it, with a zero in its place.
+    after = F.substring("VIN", place + length - (VIN_LENGTH - 1), F.lit(VIN_LENGTH))
+    open_ones = vins.where(length.isin(VIN_LENGTH - 1, VIN_LENGTH)).select("VIN", at(VIN_LENGTH))
+    open_ones = open_ones.select("VIN", "place", before.alias("before"), after.alias("after"))
+    open_ones = open_ones.withColumn("filled", F.concat("before", F.lit("0"), "after")).where(F.col("filled").rlike(VIN_PATTERN))
+    check = F.instr(F.lit(VIN_CHECK_DIGITS), F.substring("filled", VIN_WEIGHTS.index(0) + 1, 1)) - 1
+    table = F.lit([_fitting(p, rest) for p in range(VIN_LENGTH) for rest in range(11)])
+    signs = F.get(table, (place - 1) * 11 + F.pmod(check - vin_sum("filled"), F.lit(11)))
+    signs = open_ones.where(check >= 0).select("VIN", "before", "after", signs.alias("signs")).where("signs <> ''")
+    mended = signs.select("VIN", "before", "after", F.explode(F.split("signs", "")).alias("sign"))
+    mended = mended.select("VIN", F.concat("before", "sign", "after").alias("valid_vin"))
+
+    longer = vins.where(length == VIN_LENGTH + 1).select("VIN", at(VIN_LENGTH + 1))
+    shortened = longer.select("VIN", F.concat(before, F.substring("VIN", place + 1, F.lit(VIN_LENGTH))).alias("valid_vin"))
+    return mended.union(shortened).where(vin_status("valid_vin") == "valid")
 
 
 def mistyped_vins(units: DataFrame) -> DataFrame:
     """For each malformed VIN the valid ones that one replaced, added or lost character turns it into.
 
-    Two numbers that differ in one character are equal once that one is left out.  Every
-    valid VIN is listed under what remains of it without each of its characters, and
-    malformed ones are looked up there; no VIN is compared with all others.  Malformed are VINs of a
+    The few malformed VINs name all their valid neighbours, which are looked up among the
+    valid ones in the table; these are read once each, and no VIN is compared with all others.  Malformed are VINs of a
     wrong length, with a character that no VIN has, or with a wrong check digit;
     placeholders are not.
     Columns: VIN, valid_vin, rows, valid_rows (unit rows with either); valid_vin and
@@ -33,16 +69,7 @@ def mistyped_vins(units: DataFrame) -> DataFrame:
     vins = stored(vin_validation(units), "vins")
     suspects = vins.where(~F.col("status").isin("valid", "placeholder")).drop("status")
     valid = vins.where("status = 'valid'").select(F.col("VIN").alias("valid_vin"), F.col("rows").alias("valid_rows"))
-    whole = F.array(F.xxhash64(F.lit(0), F.col("valid_vin")))
-    listed = valid.withColumn("part", F.explode(F.concat(_without_each(F.col("valid_vin"), VIN_LENGTH, True), whole)))
-    lost_one = F.transform(F.sequence(F.lit(1), F.lit(VIN_LENGTH)), lambda i: F.xxhash64(i, "VIN"))
-    parts = (
-        F.when(F.length("VIN") == VIN_LENGTH, _without_each(F.col("VIN"), VIN_LENGTH, True))
-        .when(F.length("VIN") == VIN_LENGTH - 1, lost_one)
-        .when(F.length("VIN") == VIN_LENGTH + 1, _without_each(F.col("VIN"), VIN_LENGTH + 1, False))
-    )
-    asked = suspects.select("VIN", F.explode(parts).alias("part"))
-    pairs = asked.join(listed, "part").where(F.levenshtein("VIN", "valid_vin") == 1).select("VIN", "valid_vin", "valid_rows").distinct()
+    pairs = valid_vins_one_edit_away(suspects).join(valid, "valid_vin").select("VIN", "valid_vin", "valid_rows").distinct()
     return suspects.join(pairs, "VIN", "left").select("VIN", "valid_vin", "rows", "valid_rows")
 
 

@@ -6,7 +6,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
-from crashlens.plans.matching import crashes_entered_twice, mistyped_vins
+from crashlens.plans.matching import crashes_entered_twice, mistyped_vins, valid_vins_one_edit_away
 
 LETTERS = "0123456789ABCDEFGHJKLMNPRSTUVWXYZ"
 VALUES = {c: int(c) if c.isdigit() else int("12345678123457923456789"["ABCDEFGHJKLMNPRSTUVWXYZ".index(c)]) for c in LETTERS}
@@ -56,6 +56,24 @@ def test_mistyped_vins_match_all_pairs(spark):
     assert mistyped_vins(units.limit(0)).count() == 0
 
 
+def test_malformed_vins_name_all_their_valid_neighbours(spark):
+    """Only malformed numbers are expanded, so those that are valid take part once each."""
+    vin = made_up_vin(random.Random(5))
+    typed = [vin[:3] + "o" + vin[4:], vin[:8] + "A" + vin[9:], vin[:5] + vin[6:], vin[:12] + vin[12] + vin[12:], vin[:2] + "oo" + vin[4:]]
+    typed.append(vin[:10] + LETTERS[(LETTERS.index(vin[10]) + 1) % 9] + vin[11:])
+
+    def is_valid(v: str) -> bool:
+        total = sum(w * VALUES.get(c, 0) for w, c in zip([8, 7, 6, 5, 4, 3, 2, 10, 0, 9, 8, 7, 6, 5, 4, 3, 2], v))
+        return len(v) == 17 and not set(v) - set(LETTERS) and v[8] == "0123456789X"[total % 11]
+
+    expected = set()
+    for t in typed:
+        edits = {t[:i] + c + t[j:] for i in range(len(t) + 1) for j in (i, i + 1) for c in ["", *LETTERS]}
+        expected |= {(t, e) for e in edits if is_valid(e)}
+    found = valid_vins_one_edit_away(spark.createDataFrame([(t,) for t in typed], "VIN string"))
+    assert {tuple(r) for r in found.collect()} == expected and found.count() < 60 * len(typed)
+
+
 def test_doubly_entered_crashes_match_all_pairs(spark):
     rng = random.Random(3)
     vins = [made_up_vin(rng) for _ in range(25)]
