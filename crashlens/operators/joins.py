@@ -62,8 +62,12 @@ def _whole(on: Sequence[str]) -> Column:
 
 
 def _present(other: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The distinct whole keys of ``other``, dealt again so that the other side's hot keys can be split."""
-    return redealt(other.select(*on).where(_whole(on)).distinct(), on[0])
+    """The distinct whole keys of ``other``, dealt again so that the other side's hot keys can be split.
+
+    These keys are hashed, since a merge would sort the other side's rows, with all their columns,
+    and write them to disk where they don't fit in memory.
+    """
+    return redealt(other.select(*on).where(_whole(on)).distinct(), on[0]).hint("shuffle_hash")
 
 
 def with_match(df: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:

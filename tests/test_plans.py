@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from crashlens.catalog import ANALYSES
+from crashlens.operators.merge import upsert
 from crashlens.plans import questions
 from tests.conftest import sf_dir
 
@@ -47,3 +48,9 @@ def test_pairs_are_never_built(spark):
     plan = plan_of(questions.top_ethnicity_by_body_style_job(spark, sf_dir("sf0.001")))
     join_at = plan.index("Join")
     assert "HashAggregate" in plan[join_at:]
+
+
+def test_merge_does_not_sort_the_base_table(spark):
+    base, winners = (spark.range(n).selectExpr("cast(id as string) CRASH_ID", "id UNIT_NBR", "id * 2 colour") for n in (50, 9))
+    plan = plan_of(upsert(base, winners, ["CRASH_ID", "UNIT_NBR"]))
+    assert "ShuffledHashJoin" in plan and "Sort [" not in plan
