@@ -88,7 +88,7 @@ def start_missing_feed_alarms(
     alarms = arrivals.groupBy("table_name").applyInPandasWithState(
         judge, ALARM_SCHEMA, "clock long, first array<long>, raised array<boolean>", "append", GroupStateTimeout.NoTimeout
     )
-    return _start(alarms, sink, checkpoint_dir, "append", available_now)
+    return _start(alarms, sink, checkpoint_dir, "append", available_now, len(TABLE_NAMES))
 
 
 def missing_feed_alarms(spark: SparkSession, out_dir: str, days: int = 2) -> DataFrame:

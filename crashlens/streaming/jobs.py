@@ -47,11 +47,19 @@ def read_landing(spark: SparkSession, folder: str, schema: StructType, files_per
 
 
 def _start(
-    stream: DataFrame, sink: Callable, checkpoint_dir: str, output_mode: str, available_now: bool
+    stream: DataFrame, sink: Callable, checkpoint_dir: str, output_mode: str, available_now: bool, state_parts: int | None = None
 ) -> StreamingQuery:
+    """Start the job.  ``state_parts`` bounds the parts of a state with few keys, each of which costs every batch a task."""
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_dir).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    conf, name = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = conf.get(name)
+    try:
+        # A query keeps the settings that it was started with.
+        conf.set(name, str(min(int(usual), state_parts or int(usual))))
+        return writer.start()
+    finally:
+        conf.set(name, usual)
 
 
 # Speeding charges per driver licence state -------------------------------------------------

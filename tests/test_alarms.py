@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 from datetime import date, datetime, timezone
 
@@ -42,3 +43,6 @@ def test_alarms_don_t_depend_on_batches(spark, cuts):
     assert found == others | {("units", 2): late, ("units", 3): None}
     raised = read_batches(spark, f"{work}/out/alarms", alarms.ALARM_SCHEMA).where("raised").count()
     assert raised == len(found)
+    # Six kinds need no more than six parts of state, however many partitions a shuffle has.
+    assert len([part for part in os.listdir(f"{work}/ckpt/state/0") if part.isdigit()]) == len(KINDS)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
