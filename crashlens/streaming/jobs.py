@@ -137,7 +137,9 @@ def start_speeding_state_counts(
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out_dir.rstrip('/')}/counts", batch_id)
 
-    return _start(counts, sink, checkpoint_dir, "complete", available_now)
+    # One sum per licence state is kept.
+    cores = charges.sparkSession.sparkContext.defaultParallelism
+    return _start(counts, sink, checkpoint_dir, "complete", available_now, cores)
 
 
 def latest_batch(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
