@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from crashlens.llm import repeated_strings
@@ -65,3 +66,21 @@ def test_common_notice_in_different_surroundings(spark, monkeypatch):
         for i, (kept, _) in enumerate(plain([t.encode() for t in texts], size)):
             gone = {b for run in got.get(i, []) for b in range(run.start, run.end)}
             assert bytes(c for b, c in enumerate(texts[i].encode()) if b not in gone) == kept
+
+
+def test_a_group_is_compared_in_small_batches_of_whole_anchors(monkeypatch):
+    rng = random.Random(9)
+    text = lambda n: bytes(rng.choice(b"abcdefgh") for _ in range(n))
+    # Stretches made up for the test: those of one anchor share a passage.
+    anchors = [rng.randrange(-50, 50) for _ in range(600)]
+    passages = {a: text(80) for a in anchors}
+    strings = [text(rng.randint(0, 40)) + passages[a] + text(rng.randint(0, 40)) for a in anchors]
+    want = repeated_strings.repeated_starts(strings, 64)
+    batches = []
+    monkeypatch.setattr(repeated_strings, "BATCH", 4000)
+    whole = repeated_strings.repeated_starts
+    monkeypatch.setattr(repeated_strings, "repeated_starts", lambda part, size: batches.append(sum(map(len, part))) or whole(part, size))
+    got = repeated_strings.starts_by_anchor(strings, np.array(anchors), 64)
+    assert all(np.array_equal(a, b) for a, b in zip(got, want, strict=True))
+    largest = max(sum(len(s) for s, a in zip(strings, anchors) if a == anchor) for anchor in passages)
+    assert sum(batches) == sum(map(len, strings)) and max(batches) <= 4000 + largest
