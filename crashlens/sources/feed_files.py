@@ -10,11 +10,13 @@ Unparsable numbers become NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.sources.feed import bind_fields, split_fields
-from crashlens.sources.schemas import TABLE_NAMES
+from crashlens.sources.schemas import TABLE_NAMES, TABLE_SCHEMAS
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -23,23 +25,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def delivered_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Paths of the files under ``folder``, listed by Spark without reading their content."""
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select("path")
-    )
-
-
-def read_records(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+def read_records(spark: SparkSession, folder: str, kind: str, seen: Observation | None = None) -> DataFrame:
     """The records of all files under ``folder`` in the declared columns of ``kind``.
 
     A file is one row until it is cut into lines, so it must fit in a task's memory, as
-    a day's extract does.
+    a day's extract does.  ``seen`` gets the number of ``files`` once the records are written.
     """
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    if seen is not None:
+        files = files.observe(seen, F.count(F.lit(1)).alias("files"))
     lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n", -1)
     found = files.select(F.posexplode(lines).alias("place", "line")).where("place > 0 and line <> ''")
     return found.select(split_fields("line").alias("fields")).select(*bind_fields(F.col("fields"), kind))
@@ -51,7 +45,8 @@ def load_feed_files(spark: SparkSession, landing_dir: str, tables_dir: str) -> D
     The table of each kind present is written as parquet to
     ``<tables_dir>/<kind>`` with the declared column names, order and types.
     Returns one row per kind: table_name, files (deliveries read), records and
-    null_crash_id (records whose first field is empty).
+    null_crash_id (records whose first field is empty).  A folder is listed once, since
+    the list of its files goes to the driver.
     """
     landing_dir = landing_dir.rstrip("/")
     tables_dir = tables_dir.rstrip("/")
@@ -60,31 +55,18 @@ def load_feed_files(spark: SparkSession, landing_dir: str, tables_dir: str) -> D
         folder = f"{landing_dir}/{kind}"
         if not _exists(spark, folder):
             continue
-        read_records(spark, folder, kind).write.parquet(f"{tables_dir}/{kind}")
-        written = spark.read.parquet(f"{tables_dir}/{kind}")
-        parts.append(
-            delivered_files(spark, folder).select(
-                F.lit(kind).alias("table_name"),
-                F.lit(1).alias("_file"),
-                F.lit(0).alias("_record"),
-                F.lit(0).alias("_null"),
-            )
-        )
-        parts.append(
-            written.select(
-                F.lit(kind).alias("table_name"),
-                F.lit(0).alias("_file"),
-                F.lit(1).alias("_record"),
-                F.col("CRASH_ID").isNull().cast("int").alias("_null"),
+        seen = Observation()
+        read_records(spark, folder, kind, seen).write.parquet(f"{tables_dir}/{kind}")
+        files = seen.get.get("files", 0)
+        if files:
+            parts.append(
+                spark.read.schema(TABLE_SCHEMAS[kind]).parquet(f"{tables_dir}/{kind}").agg(
+                    F.lit(kind).alias("table_name"),
+                    F.lit(files).cast("bigint").alias("files"),
+                    F.count(F.lit(1)).alias("records"),
+                    F.count_if(F.col("CRASH_ID").isNull()).alias("null_crash_id"),
+                )
             )
-        )
     if not parts:
         return spark.createDataFrame([], "table_name string, files bigint, records bigint, null_crash_id bigint")
-    stacked = parts[0]
-    for part in parts[1:]:
-        stacked = stacked.unionByName(part)
-    return stacked.groupBy("table_name").agg(
-        F.sum("_file").cast("bigint").alias("files"),
-        F.sum("_record").cast("bigint").alias("records"),
-        F.sum("_null").cast("bigint").alias("null_crash_id"),
-    )
+    return reduce(DataFrame.unionByName, parts)

@@ -58,3 +58,18 @@ def test_files_are_loaded_line_by_line(spark):
     assert found == as_bag([("7", "FENCE"), ("   ", None), ("8", "POLE, WOOD"), (None, None), ("9", "GATE")])
     totals = load_feed_files(spark, f"{work}/landing", f"{work}/tables").collect()
     assert [tuple(r) for r in totals] == [("damages", 3, 5, 1)]
+
+
+def test_a_landing_folder_is_listed_once(spark):
+    work = Path(tempfile.mkdtemp(prefix="crashlens-landing-"))
+    for day in range(41):  # More folders than are listed without tasks.
+        (work / f"landing/damages/{day}").mkdir(parents=True)
+        (work / f"landing/damages/{day}/made-up.csv").write_text("header\n7,FENCE\n")
+    context, group = spark.sparkContext, f"load-{work.name}"
+    context.setJobGroup(group, "load")
+    totals = load_feed_files(spark, f"{work}/landing", f"{work}/tables").collect()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert [tuple(r) for r in totals] == [("damages", 41, 41, 0)]
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    assert [s.numTasks for s in stages if s].count(41) == 1
