@@ -66,7 +66,8 @@ def data_lines(feed: DataFrame, kinds: list[str] | None = None) -> DataFrame:
     lines = feed.where(F.col("line_no") > 1).withColumn("table_name", file_kind("file_name"))
     if kinds:
         lines = lines.where(F.col("table_name").isin(kinds))
-    return lines.withColumn("fields", split_fields("line"))
+    # Exploding the one array keeps it a column: a filter on the fields would otherwise cut the line again for each of them.
+    return lines.select("*", F.explode(F.array(split_fields("line"))).alias("fields"))
 
 
 def _status_for(kind: str, fields: Column, line: Column) -> Column:

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from crashlens.plans.feed_jobs import units_feed_upsert
+from crashlens.sources.feed import quarantine, valid_records
 from crashlens.sources.feed_files import load_feed_files, read_records
 from crashlens.sources.schemas import UNITS
 from crashlens.streaming import jobs
@@ -73,3 +74,9 @@ def test_a_landing_folder_is_listed_once(spark):
     tracker = context.statusTracker()
     stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
     assert [s.numTasks for s in stages if s].count(41) == 1
+
+
+def test_a_filter_on_the_fields_does_not_cut_the_line_again(spark):
+    feed = delivery(spark, FIRST, 1).repartition(1)
+    for checked in (valid_records(feed, "units"), quarantine(feed)):
+        assert checked._jdf.queryExecution().optimizedPlan().toString().count("split(line") == 1
