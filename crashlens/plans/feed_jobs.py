answers_after_feed: feed lines are deduplicated once and read by kind

Symptom: the refreshed tables each read all feed lines again and looked for first arrivals that were already known.
Evidence: after the lines were stored, seven stages read all 1.16 million of them, and six of these shuffled lines again to drop copies that no longer existed.
Fix: lines known to be first arrivals aren't grouped again. They are stored in the order of file names, so a scan for one kind of table skips the others. Only the quarantine still reads all lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2123 -> 1959 s, shuffle 12.05 -> 10.95 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 3.72 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 319 -> 285 MB; at 6 GB of input CPU 10641 -> 10170 s, shuffle 76.08 -> 71.23 GB, spill 0.12 -> 0.23 GB, read 32.72 -> 22.51 GB, longest task 50 -> 64 s, peak JVM execution memory of a task 898 -> 898 MB; with hot keys, at 1 GB of input CPU 2206 -> 2194 s, shuffle 11.83 -> 10.73 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 3.64 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 319 -> 275 MB.

@@ -37,7 +37,7 @@ def write_quarantine(feed: DataFrame, out_dir: str) -> None:
     feedlib.quarantine(feed).write.partitionBy("table_name").parquet(f"{out_dir}/quarantine")
 
 
-def feed_upsert(base: DataFrame, feed: DataFrame, kind: str) -> DataFrame:
+def feed_upsert(base: DataFrame, feed: DataFrame, kind: str, delivered_once: bool = False) -> DataFrame:
     """Merge the feed's valid records of one kind into its base table, latest arrival winning per key.
 
     Base rows whose key has no winner stay as they are (repeats and NULL-key
@@ -46,17 +46,20 @@ def feed_upsert(base: DataFrame, feed: DataFrame, kind: str) -> DataFrame:
     changes nothing, even after a newer correction of the same key.
 
     The winners are stored in the shared work folder first: the merge reads them
-    twice, and the feed's text is parsed once.
+    twice, and the feed's text is parsed once.  ``delivered_once`` as in ``feed_winners``.
     """
     columns = [f.name for f in TABLE_SCHEMAS[kind].fields]
-    return upsert(base.select(*columns), stored(feed_winners(feed, kind), "feed-winners"), TABLE_KEYS[kind])
+    return upsert(base.select(*columns), stored(feed_winners(feed, kind, delivered_once), "feed-winners"), TABLE_KEYS[kind])
 
 
-def feed_winners(feed: DataFrame, kind: str) -> DataFrame:
-    """The winning valid record per key among the feed lines of one kind."""
+def feed_winners(feed: DataFrame, kind: str, delivered_once: bool = False) -> DataFrame:
+    """The winning valid record per key among the feed lines of one kind.
+
+    ``delivered_once`` says that ``feed`` lists each line at its first arrival only, so these aren't looked for again.
+    """
     columns = [f.name for f in TABLE_SCHEMAS[kind].fields]
-    lines = feed.where(feedlib.file_kind("file_name") == kind)
-    records = feedlib.applicable_records(feedlib.first_deliveries(lines), kind)
+    lines = feedlib.of_kind(feed, kind)
+    records = feedlib.applicable_records(lines if delivered_once else feedlib.first_deliveries(lines), kind)
     return latest_per_key(records, TABLE_KEYS[kind], WINNER_ORDER, columns)
 
 

@@ -23,7 +23,7 @@ from crashlens.plans.feed_jobs import WINNER_ORDER, feed_upsert, write_quarantin
 from crashlens.plans.report import labelled_answers
 from crashlens.plans.unit_versions import utc_year, whole_feed
 from crashlens.session import new_work_dir
-from crashlens.sources.feed import applicable_records, first_deliveries, valid_records
+from crashlens.sources.feed import applicable_records, first_deliveries, of_kind, valid_records
 from crashlens.sources.schemas import PERSON_KEY, TABLE_NAMES, TABLE_SCHEMAS
 from crashlens.sources.tables import CrashTables, crash_tables
 from crashlens.storage import stored
@@ -39,17 +39,17 @@ MEMBERS = MEMBERS.add("rows", "long").add("deaths", "long").add("newest", NEWEST
 NO_PERSON = -1
 
 
-def refreshed_tables(tables: CrashTables, feed: DataFrame) -> dict[str, DataFrame]:
+def refreshed_tables(tables: CrashTables, feed: DataFrame, delivered_once: bool = False) -> dict[str, DataFrame]:
     """The six crash tables with the feed's valid records.
 
     Units and persons are merged by their keys.  The other tables have no key to merge
-    by and gain every valid line once.
+    by and gain every valid line once.  ``delivered_once`` says that ``feed`` lists each line at its first arrival only.
     """
-    first = first_deliveries(feed)
-    refreshed = {kind: feed_upsert(tables.table(kind), feed, kind) for kind in ("units", "persons")}
+    first = feed if delivered_once else first_deliveries(feed)
+    refreshed = {kind: feed_upsert(tables.table(kind), feed, kind, delivered_once) for kind in ("units", "persons")}
     for kind in TABLE_NAMES[2:]:
         columns = TABLE_SCHEMAS[kind].fieldNames()
-        refreshed[kind] = tables.table(kind).select(*columns).union(valid_records(first, kind).select(*columns))
+        refreshed[kind] = tables.table(kind).select(*columns).union(valid_records(of_kind(first, kind), kind).select(*columns))
     return refreshed
 
 
@@ -58,8 +58,9 @@ def answers_after_feed(tables: CrashTables, feed: DataFrame, out_dir: str) -> Da
 
     Rejected lines go to the quarantine table there.  Columns as in ``report.labelled_answers``.
     """
-    feed = stored(first_deliveries(feed), "feed-lines")
-    for kind, table in refreshed_tables(tables, feed).items():
+    # In the order of file names, so that each kind's lines lie together and are read without the others.
+    feed = stored(first_deliveries(feed).sortWithinPartitions("file_name"), "feed-lines")
+    for kind, table in refreshed_tables(tables, feed, delivered_once=True).items():
         table.write.parquet(f"{out_dir}/{kind}.parquet")
     write_quarantine(feed, out_dir)
     return labelled_answers(crash_tables(tables.spark, out_dir))

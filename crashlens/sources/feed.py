@@ -41,6 +41,14 @@ def extract_date(file_name: Column | str = "file_name") -> Column:
     return F.try_to_timestamp(digits, F.lit("yyyyMMdd")).cast("date")
 
 
+def of_kind(feed: DataFrame, kind: str) -> DataFrame:
+    """Feed rows of one kind's files.
+
+    The prefix adds nothing to the condition, but a scan can skip parts of a table by it.
+    """
+    return feed.where(F.col("file_name").startswith(kind) & (file_kind("file_name") == kind))
+
+
 def split_fields(line: Column | str = "line") -> Column:
     """The fields of a line as an array of strings, quotes removed.
 

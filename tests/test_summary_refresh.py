@@ -15,6 +15,7 @@ from crashlens.plans.unit_versions import whole_feed
 from crashlens.sources.feed import first_deliveries
 from crashlens.sources.schemas import TABLE_SCHEMAS
 from crashlens.sources.tables import CrashTables, crash_tables
+from crashlens.storage import stored
 from tests.conftest import as_bag, sf_dir
 
 START = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -86,6 +87,16 @@ def test_refreshed_tables_give_the_same_summaries(made_up):
     assert bag(crash_summary(t["units"], t["persons"], t["charges"], t["damages"])) == EXPECTED
 
 
+def test_first_arrivals_are_looked_for_once(made_up):
+    tables, feed = made_up
+    lines = stored(first_deliveries(feed), "test-lines")
+    refreshed = summary_refresh.refreshed_tables(tables, lines, delivered_once=True)
+    for kind, table in summary_refresh.refreshed_tables(tables, feed).items():
+        assert bag(refreshed[kind]) == bag(table)
+    plan = refreshed["charges"]._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "StringStartsWith(file_name,charges)" in plan
+
+
 def test_only_named_crashes_change(spark, made_up):
     tables, feed = made_up
     path = tempfile.mkdtemp(prefix="crashlens-summaries-")
