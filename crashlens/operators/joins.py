units_current_version: the whole table is shuffled once, not for every year

Symptom: merging the feed year by year shuffled the whole units table again for each year that had unit records.
Evidence: over tenfold sf0.1 tables, two years of feed shuffled 380 and 408 MB of table rows, out of 962 MB in all.
Fix: one join tells rows whose key the feed names from all others. Each year is merged into the named rows alone, and the new version is written from these and the others without a shuffle. First arrivals of feed lines are no longer looked for twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1953 -> 2107 s, shuffle 14.12 -> 6.49 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 4.90 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 210 -> 138 MB; at 6 GB of input CPU 8996 -> 9790 s, shuffle 85.42 -> 39.34 GB, spill 0.00 -> 0.00 GB, read 22.92 -> 29.28 GB, longest task 37 -> 59 s, peak JVM execution memory of a task 604 -> 671 MB; with hot keys, at 1 GB of input CPU 1738 -> 2144 s, shuffle 14.08 -> 6.47 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 4.89 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 210 -> 138 MB.

@@ -83,6 +83,17 @@ def without_match(df: DataFrame, other: DataFrame, on: str | Sequence[str]) -> D
     return kept.union(df.where(~_whole(on)))
 
 
+def mark_matches(df: DataFrame, other: DataFrame, on: str | Sequence[str], name: str) -> DataFrame:
+    """``df`` with a column ``name``: whether the row's key occurs in ``other``, never so with a NULL part.
+
+    Cheaper than ``with_match`` and ``without_match`` where both kinds of rows are wanted.
+    """
+    on = _names(on)
+    found = df.where(_whole(on)).join(_present(other, on).withColumn(name, F.lit(True)), on, "left")
+    marked = found.select(*df.columns, F.coalesce(name, F.lit(False)).alias(name))
+    return marked.union(df.where(~_whole(on)).withColumn(name, F.lit(False)))
+
+
 def keep_top_members(df: DataFrame, top: DataFrame, column: str, top_column: str | None = None) -> DataFrame:
     """Rows of ``df`` whose ``column`` value is one of the values in ``top``.
 

@@ -108,18 +108,20 @@ def read_current_version(spark: SparkSession, table_dir: str, schema) -> DataFra
     return spark.read.schema(schema).parquet(f"{table_dir.rstrip('/')}/v={versions[-1]}")
 
 
-def apply_feed(spark: SparkSession, kind: str, table_dir: str, feed: DataFrame, quarantine_dir: str) -> DataFrame:
+def apply_feed(
+    spark: SparkSession, kind: str, table_dir: str, feed: DataFrame, quarantine_dir: str, delivered_once: bool = False
+) -> DataFrame:
     """Merge the feed into the stored table of ``kind`` and quarantine its bad lines.
 
     Reads the table's current version, writes the merged rows as its next
     version and the feed's defective lines of that kind to ``quarantine_dir``.
-    Returns the new version.
+    Returns the new version.  ``delivered_once`` as in ``feed_winners``.
     """
     schema = TABLE_SCHEMAS[kind]
     base = read_current_version(spark, table_dir, schema)
     # The winners feed both the anti-join and the union; materialising them once
     # in the checkpoint folder parses the feed lines a single time.
-    winners = feed_winners(feed, kind).checkpoint()
+    winners = feed_winners(feed, kind, delivered_once).checkpoint()
     merged = upsert(base.select(*schema.fieldNames()), winners, TABLE_KEYS[kind])
     current = rewrite_table(spark, merged, table_dir)
     # After the table, so that repeating a failed merge stores its bad lines once.

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.operators.as_of import as_of_join
+from crashlens.operators.joins import mark_matches
 from crashlens.operators.merge import latest_per_key
 from crashlens.plans.feed_jobs import apply_feed, rewrite_table
 from crashlens.session import new_work_dir
-from crashlens.sources.feed import PROVENANCE, applicable_records, file_kind, first_deliveries
+from crashlens.sources.feed import PROVENANCE, applicable_records, file_kind, first_deliveries, typed_lines
 from crashlens.sources.schemas import PERSON_KEY, UNIT_KEY, UNITS
 from crashlens.sources.tables import crash_tables, read_feed_lines
 from crashlens.storage import redealt, stored
@@ -36,11 +37,22 @@ def apply_feed_by_year(spark: SparkSession, units: DataFrame, feed: DataFrame, t
     of its first arrival, so a file delivered again changes nothing, even in a
     later year.  Rejected lines go to ``quarantine_dir``.  Returns the last version as read
     back.
+
+    Rows whose key the feed never names are told apart once.  The years are merged into the other
+    rows alone, so the whole table isn't shuffled again for each of them.
     """
     current = rewrite_table(spark, units.select(*COLUMNS), table_dir)
     lines = stored(_unit_lines(feed).withColumn("year", utc_year(F.col("arrived_at"))), "unit-lines")
-    for row in lines.select("year").distinct().orderBy("year").collect():
-        current = apply_feed(spark, "units", table_dir, lines.where(F.col("year") == row.year).drop("year"), quarantine_dir)
+    years = [row.year for row in lines.select("year").distinct().orderBy("year").collect()]
+    if not years:
+        return current
+    rows = stored(mark_matches(current, typed_lines(lines, "units"), UNIT_KEY, "named"), "units-named")
+    named_dir = new_work_dir(spark, "named-units")
+    rewrite_table(spark, rows.where("named").select(*COLUMNS), named_dir)
+    for year in years:
+        of_year = lines.where(F.col("year") == year).drop("year")
+        merged = apply_feed(spark, "units", named_dir, of_year, quarantine_dir, delivered_once=True)
+        current = rewrite_table(spark, rows.where("not named").select(*COLUMNS).union(merged.select(*COLUMNS)), table_dir)
     return current
 
 

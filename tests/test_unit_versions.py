@@ -9,6 +9,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from crashlens.operators.joins import mark_matches
 from crashlens.plans import breakdowns, feed_jobs, unit_versions
 from crashlens.plans.questions import male_deaths_per_crash
 from crashlens.sources.schemas import UNITS
@@ -67,6 +68,32 @@ def test_versions_by_year_of_small_feed(spark, small):
     assert [r.status for r in spark.read.parquet(f"{work}/bad").collect()] == ["bad_integer"]
 
 
+def test_years_are_merged_into_named_rows_only(spark, small, monkeypatch):
+    work, merged_into = tempfile.mkdtemp(prefix="crashlens-years-"), []
+
+    def apply_feed(spark, kind, table_dir, *args, **options):
+        merged_into.append(feed_jobs.read_current_version(spark, table_dir, UNITS).count())
+        return feed_jobs.apply_feed(spark, kind, table_dir, *args, **options)
+
+    monkeypatch.setattr(unit_versions, "apply_feed", apply_feed)
+    unit_versions.apply_feed_by_year(spark, *small, f"{work}/units", f"{work}/bad")
+    assert merged_into == [2, 2]  # Both rows of a, then a and n; b and the rows without a whole key stay out.
+    colours = [_bag(spark.read.parquet(f"{work}/units/v={v}").select("CRASH_ID", "VEH_COLOR_ID")) for v in range(3)]
+    others = [("b", "BLUE"), (None, "TAN"), ("c", "TAN")]
+    assert colours == [as_bag([*named, *others]) for named in (
+        [("a", "RED"), ("a", "RED")], [("a", "GREEN"), ("n", "GREY")], [("a", "WHITE"), ("n", "GREY")],
+    )]
+
+
+def test_matches_are_marked_without_a_sort(spark):
+    left = spark.createDataFrame([("a", 1), ("a", 1), ("b", 1), ("a", None), (None, 1)], "k string, n int")
+    right = spark.createDataFrame([("a", 1), ("a", 1), ("a", None), (None, 1)], "k string, n int")
+    marked = mark_matches(left, right, ["k", "n"], "found")
+    assert _bag(marked) == as_bag([("a", 1, True), ("a", 1, True), ("b", 1, False), ("a", None, False), (None, 1, False)])
+    plan = marked._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort [" not in plan
+
+
 @pytest.mark.parametrize("extract", ["sf0.001"])
 def test_history_and_versions_equal_one_merge(spark, extract):
     d = sf_dir(extract)
